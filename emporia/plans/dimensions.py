@@ -23,6 +23,7 @@ from emporia.operators.dimensions import (
     reduce_to_current,
     required_present,
 )
+from emporia.plans.changes_sql import decoded_changes_cte
 from emporia.session import run_dir, table_path
 from emporia.sources import landed
 from emporia.sources.binlog import flatten_row, reject_envelopes, tables_changes
@@ -145,3 +146,40 @@ def dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- reference statements ------------------------------------------------------
+
+def dimension_sql(spec: DimensionSpec, apply_deletes: bool = False) -> str:
+    """Reference statement of one dimension: the last valid change per id."""
+    fields = ",\n         ".join(
+        f"json_extract_string(r, '$.{c}') AS {c}" for c in ("id", *spec.columns))
+    required = " AND ".join(f"{c} IS NOT NULL" for c in ("id", *spec.required))
+    order = "ts DESC, msg_id DESC, pos DESC"
+    plain = [c for c in spec.columns if c not in spec.sticky]
+    sticky = [
+        f"first_value({c} IGNORE NULLS) OVER (PARTITION BY id ORDER BY {order} ROWS BETWEEN "
+        f"UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {c}" for c in spec.sticky]
+    cols = ", ".join(["id", *plain, "sql_type", *sticky])
+    deletes = " AND sql_type <> 'DELETE'" if apply_deletes else ""
+    return "WITH " + decoded_changes_cte(source_of(spec)) + f""",
+flat AS (
+  SELECT ts, msg_id, pos, sql_type,
+         {fields}
+  FROM changes WHERE table_name = '{spec.table}'
+),
+ok AS (SELECT * FROM flat WHERE {required}),
+ranked AS (
+  SELECT {cols}, row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn FROM ok
+)
+SELECT id, {", ".join(spec.columns)} FROM ranked WHERE rn = 1{deletes}
+"""
+
+
+DIM_USER_SQL = dimension_sql(DIMENSIONS["dim_user"])
+DIM_USER_APPLY_DELETES_SQL = dimension_sql(DIMENSIONS["dim_user"], apply_deletes=True)
+DIM_SPU_SQL = dimension_sql(DIMENSIONS["dim_spu"])
+DIM_SKU_SQL = dimension_sql(DIMENSIONS["dim_sku"])
+DIM_PROVINCE_SQL = dimension_sql(DIMENSIONS["dim_province"])
+DIM_TRADEMARK_SQL = dimension_sql(DIMENSIONS["dim_trademark"])
+DIM_CATEGORY3_SQL = dimension_sql(DIMENSIONS["dim_category3"])

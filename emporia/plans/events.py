@@ -130,3 +130,75 @@ def action_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = typed_action_table(read_json_topic(spark, topic, ACTION_TABLE_SCHEMA))
     table.createOrReplaceTempView("action_log")
     return table
+
+
+# --- reference statements ------------------------------------------------------
+
+_DICTIONARY_SQL = r"""
+dict_lines AS (SELECT line_no, string_split(line, ',') AS f FROM event_dictionary_lines),
+dict_entries AS (
+  SELECT regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS event,
+         regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS event_name, line_no
+  FROM dict_lines WHERE len(f) >= 2
+),
+dictionary AS (
+  SELECT event, arg_max(event_name, line_no) AS event_name, max(line_no) AS line_no
+  FROM dict_entries WHERE event <> '' GROUP BY event
+)"""
+
+EVENT_DICTIONARY_LOAD_SQL = "WITH " + _DICTIONARY_SQL + "\nSELECT * FROM dictionary"
+
+_MILLIS_OK = (
+    r"(regexp_full_match(time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}') "
+    r"AND try_strptime(substr(time, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL)"
+)
+
+EVENT_FACT_CTE = _DICTIONARY_SQL + f""",
+fact AS (
+  SELECT a.event, d.event_name, a.user_id, a.distinct_id,
+         CASE WHEN {_MILLIS_OK}
+              THEN epoch_ms(strptime(substr(time, 1, 19), '%Y-%m-%d %H:%M:%S'))
+                   + CAST(substr(time, 21, 3) AS BIGINT)
+              ELSE 0 END AS event_time,
+         a.time AS event_time_stamp, a.app_name, a.app_version, a.is_login, a.is_vip, a.wifi,
+         a.page_title, a.page_type, a.platform_type, a.store_id, a.store_name, a.supplier_id,
+         a.supplier_name, a.room_id, a.room_name, a.vip_level, a.lib, a.browser,
+         a.browser_version, a.carrier, a.province, a.city, a.country, a.os, a.os_version,
+         a.model, a.utm_campaign, a.utm_content, a.utm_matching_type, a.utm_medium,
+         a.utm_source, a.utm_term, a.url, a.referrer, a.scene, a.commodity_id AS spu_id,
+         a.commodity_name AS spu_name, a.commodity_quantity AS spu_quantity,
+         CASE WHEN a.event IN ('ProductExposure', 'banner_exposure') THEN 'exposure'
+              WHEN a.event IN ('activity_pageview', '$pageview', '$MPViewScreen',
+                               '$AppViewScreen') THEN 'page_view'
+              ELSE 'action' END AS route
+  FROM user_action_log a LEFT JOIN dictionary d ON a.event = d.event
+)"""
+
+EVENT_FACT_NORMALIZE_SQL = "WITH " + EVENT_FACT_CTE + "\nSELECT * EXCLUDE (route) FROM fact"
+EVENT_LOG_ROUTE_SQL = "WITH " + EVENT_FACT_CTE + "\nSELECT * FROM fact"
+ACTION_LOG_SQL = "WITH " + EVENT_FACT_CTE + "\nSELECT * EXCLUDE (route) FROM fact WHERE route = 'action'"
+EXPOSURE_LOG_SQL = (
+    "WITH " + EVENT_FACT_CTE + "\nSELECT * EXCLUDE (route) FROM fact WHERE route = 'exposure'")
+PAGE_VIEW_LOG_SQL = (
+    "WITH " + EVENT_FACT_CTE + "\nSELECT * EXCLUDE (route) FROM fact WHERE route = 'page_view'")
+
+URL_PARAMS_EXPLODE_SQL = r"""
+WITH urls AS (
+  SELECT url, count(*) AS rows FROM user_action_log WHERE contains(url, '?') GROUP BY url
+),
+parts AS (
+  SELECT url, rows, unnest(string_split(substr(url, strpos(url, '?') + 1), '&')) AS part,
+         unnest(range(1, len(string_split(substr(url, strpos(url, '?') + 1), '&')) + 1)) AS pos
+  FROM urls
+)
+SELECT url, split_part(part, '=', 1) AS name,
+       arg_max(substr(part, strpos(part, '=') + 1), pos) AS value, any_value(rows) AS rows
+FROM parts WHERE contains(part, '=')
+GROUP BY url, split_part(part, '=', 1)
+"""
+
+EVENT_LOG_NON_EMPTY_FILTER_SQL = """
+SELECT * FROM user_action_log
+WHERE coalesce(user_id, '') <> '' OR coalesce(commodity_id, '') <> ''
+   OR coalesce(store_id, '') <> ''
+"""

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.schemas import ORDER_FACT_COLUMNS
+
 # A dimension up to this many rows is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -39,3 +41,22 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     fact = fact.drop(*[c for c in columns if c in fact.columns])
     joined = fact.join(side, fact[fact_key] == side["_lookup_key"], "left")
     return joined.drop("_lookup_key")
+
+
+def enrich_order_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Left lookups of current user, province and catalogue rows.
+
+    The sku lookup runs first: it supplies the spu, trademark and category
+    keys of the catalogue lookups that follow.
+    """
+    fact = lookup(fact, dims["dim_user"], "user_id", "id", {
+        "user_birthday": "birthday", "user_gender": "gender", "user_login_name": "login_name"})
+    fact = lookup(fact, dims["dim_province"], "province_id", "id", {
+        "province_name": "name", "province_area_code": "area_code",
+        "province_iso_code": "iso_code", "province_3166_2_code": "iso_3166_2"})
+    fact = lookup(fact, dims["dim_sku"], "sku_id", "id", {
+        "spu_id": "spu_id", "tm_id": "tm_id", "category3_id": "category3_id"})
+    fact = lookup(fact, dims["dim_spu"], "spu_id", "id", {"spu_name": "spu_name"})
+    fact = lookup(fact, dims["dim_trademark"], "tm_id", "id", {"tm_name": "tm_name"})
+    fact = lookup(fact, dims["dim_category3"], "category3_id", "id", {"category3_name": "name"})
+    return fact.select(*ORDER_FACT_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.times import second_text_to_timestamp
 from emporia.operators.dimensions import DIMENSIONS
-from emporia.operators.lookups import lookup
+from emporia.operators.lookups import enrich_order_fact
 from emporia.operators.order_joins import (
     coupon_inserts,
     detail_inserts,
@@ -46,32 +46,13 @@ def lines_with_coupons(trade: DataFrame) -> DataFrame:
                         "coupon_id")
 
 
-def enrich_with_dimensions(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Left lookups of current user, province and catalogue rows.
-
-    The sku lookup runs first: it supplies the spu, trademark and category
-    keys of the catalogue lookups that follow.
-    """
-    fact = lookup(fact, dims["dim_user"], "user_id", "id", {
-        "user_birthday": "birthday", "user_gender": "gender", "user_login_name": "login_name"})
-    fact = lookup(fact, dims["dim_province"], "province_id", "id", {
-        "province_name": "name", "province_area_code": "area_code",
-        "province_iso_code": "iso_code", "province_3166_2_code": "iso_3166_2"})
-    fact = lookup(fact, dims["dim_sku"], "sku_id", "id", {
-        "spu_id": "spu_id", "tm_id": "tm_id", "category3_id": "category3_id"})
-    fact = lookup(fact, dims["dim_spu"], "spu_id", "id", {"spu_name": "spu_name"})
-    fact = lookup(fact, dims["dim_trademark"], "tm_id", "id", {"tm_name": "tm_name"})
-    fact = lookup(fact, dims["dim_category3"], "category3_id", "id", {"category3_name": "name"})
-    return fact.select(*ORDER_FACT_COLUMNS)
-
-
 def build_order_fact(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     """The wide order fact (not yet stored), with dimensions synced into ``work_dir``."""
     trade = landed.trade_messages(spark, data_dir)
     sources = {"trade_binlog": trade, "catalog_binlog": landed.catalog_messages(spark, data_dir)}
     paths = sync_dimensions(sources, f"{work_dir}/dimensions")
     dims = {name: read_snapshot(spark, paths[name], DIMENSIONS[name]) for name in DIMENSIONS}
-    return enrich_with_dimensions(lines_with_coupons(trade), dims)
+    return enrich_order_fact(lines_with_coupons(trade), dims)
 
 
 def write_order_fact(fact: DataFrame, path: str, dynamic: bool = False) -> None:

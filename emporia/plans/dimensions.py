@@ -10,8 +10,6 @@ layout ``(dim, id, attrs)``.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +26,6 @@ from emporia.session import run_dir, table_path
 from emporia.sources import landed
 from emporia.sources.binlog import flatten_row, reject_envelopes, tables_changes
 
-log = logging.getLogger(__name__)
-
-
 def _source_messages(spark: SparkSession, data_dir: str, spec: DimensionSpec) -> DataFrame:
     # User rows come with the trade changes; the catalogue tables with the catalog changes.
     return landed.read_messages(spark, table_path(data_dir, source_of(spec)))
@@ -92,14 +87,19 @@ def sync_dimensions(sources: dict[str, DataFrame], out_dir: str) -> dict[str, st
     dimension to the source that carries its table (see ``source_of``).  The
     decoded change rows of a source are persisted once and reduced per
     dimension.  Snapshots are stored with their winning order (``seq``) so
-    later incremental merges stay idempotent.  Returns the snapshot paths.
+    later incremental merges stay idempotent.  Changes skipped for a missing
+    required column are logged to ``_skipped`` and undecodable messages to
+    ``_rejects``.  Returns the snapshot paths.
     """
     paths: dict[str, str] = {}
     for source, messages in sources.items():
         specs = [s for s in DIMENSIONS.values() if source_of(s) == source]
+        if not specs:
+            continue
         changes = tables_changes(messages, sorted({s.table for s in specs}))
         changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            skipped = None
             for spec in specs:
                 flat = flatten_row(changes.where(F.col("table_name") == spec.table),
                                    ["id", *spec.columns])
@@ -108,19 +108,15 @@ def sync_dimensions(sources: dict[str, DataFrame], out_dir: str) -> dict[str, st
                 path = f"{out_dir}/{spec.name}"
                 current.write.mode("overwrite").parquet(path)
                 paths[spec.name] = path
-                skipped = flat.where(~required_present(spec)).select(
+                rows = flat.where(~required_present(spec)).select(
                     F.lit(spec.table).alias("table_name"), "msg_id", "pos", "ts", "sql_type",
                     "id")
-                skipped.write.mode("overwrite").parquet(f"{out_dir}/_skipped/{spec.name}")
-            rejects = reject_envelopes(messages)
-            rejects.write.mode("overwrite").parquet(f"{out_dir}/_rejects/{source}")
+                skipped = rows if skipped is None else skipped.unionByName(rows)
+            skipped.write.mode("overwrite").parquet(f"{out_dir}/_skipped/{source}")
+            reject_envelopes(messages).write.mode("overwrite").parquet(
+                f"{out_dir}/_rejects/{source}")
         finally:
             changes.unpersist()
-        spark = messages.sparkSession
-        n_skipped = spark.read.parquet(f"{out_dir}/_skipped/*").count()
-        if n_skipped:
-            log.warning("%s: %d dimension changes skipped for a missing required column",
-                        source, n_skipped)
     return paths
 
 

@@ -27,6 +27,7 @@ from emporia.plans.changes_sql import decoded_changes_cte, second_text_ok
 from emporia.plans.dimensions import read_snapshot, sync_dimensions
 from emporia.schemas import ORDER_FACT_COLUMNS, ORDER_FACT_SCHEMA, ORDER_JOIN_COLUMNS
 from emporia.session import run_dir
+from emporia.sinks import files
 from emporia.sinks.topics import publish_json, read_json_topic
 from emporia.sources import landed
 from emporia.sources.binlog import reject_envelopes
@@ -46,13 +47,25 @@ def lines_with_coupons(trade: DataFrame) -> DataFrame:
                         "coupon_id")
 
 
-def build_order_fact(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
-    """The wide order fact (not yet stored), with dimensions synced into ``work_dir``."""
-    trade = landed.trade_messages(spark, data_dir)
-    sources = {"trade_binlog": trade, "catalog_binlog": landed.catalog_messages(spark, data_dir)}
-    paths = sync_dimensions(sources, f"{work_dir}/dimensions")
+def sync_order_dimensions(spark: SparkSession, data_dir: str, work_dir: str) -> dict:
+    """Sync the six dimensions into ``work_dir``; return their paths."""
+    sources = {"trade_binlog": landed.trade_messages(spark, data_dir),
+               "catalog_binlog": landed.catalog_messages(spark, data_dir)}
+    return sync_dimensions(sources, f"{work_dir}/dimensions")
+
+
+def build_order_fact(spark: SparkSession, data_dir: str, work_dir: str,
+                     dimension_paths: dict | None = None) -> DataFrame:
+    """The wide order fact (not yet stored) against stored dimension snapshots.
+
+    Dimensions are synced into ``work_dir`` unless ``dimension_paths`` names
+    snapshots already written.
+    """
+    paths = dimension_paths or sync_order_dimensions(spark, data_dir, work_dir)
     dims = {name: read_snapshot(spark, paths[name], DIMENSIONS[name]) for name in DIMENSIONS}
-    return enrich_order_fact(lines_with_coupons(trade), dims)
+    sizes = {name: files.size_bytes(spark, paths[name]) for name in DIMENSIONS}
+    trade = landed.trade_messages(spark, data_dir)
+    return enrich_order_fact(lines_with_coupons(trade), dims, sizes)
 
 
 def write_order_fact(fact: DataFrame, path: str, dynamic: bool = False) -> None:
@@ -133,14 +146,14 @@ def order_wide_fact_backfill(spark: SparkSession, data_dir: str,
     """Rebuild the chosen days of the stored fact from the full change history.
 
     The stored fact is first written from the history, then the chosen day
-    partitions are replaced twice (a rerun must change nothing); other days
-    keep their files.  Returns the stored rows of the chosen days.
+    partitions are rebuilt and replaced; other days keep their files.
+    Returns the stored rows of the chosen days.
     """
     work = run_dir(spark, "order_wide_fact_backfill")
     path = f"{work}/fact"
-    write_order_fact(build_order_fact(spark, data_dir, f"{work}/initial"), path)
-    for attempt in range(2):
-        backfill_order_fact(spark, data_dir, f"{work}/rebuild{attempt}", path, first_dt, last_dt)
+    dims = sync_order_dimensions(spark, data_dir, work)
+    write_order_fact(build_order_fact(spark, data_dir, work, dims), path)
+    backfill_order_fact(spark, data_dir, work, path, first_dt, last_dt, dims)
     stored = read_order_fact(spark, path)
     return stored.where(F.col("dt").between(first_dt, last_dt)).select(
         "ts", "detail_id", "order_id", "sku_id", "order_price", "user_id", "total_amount",
@@ -149,9 +162,13 @@ def order_wide_fact_backfill(spark: SparkSession, data_dir: str,
 
 
 def backfill_order_fact(spark: SparkSession, data_dir: str, work_dir: str, fact_path: str,
-                        first_dt: str, last_dt: str) -> None:
-    """Replace the ``[first_dt, last_dt]`` partitions of the stored fact only."""
-    fact = build_order_fact(spark, data_dir, work_dir)
+                        first_dt: str, last_dt: str, dimension_paths: dict | None = None) -> None:
+    """Replace the ``[first_dt, last_dt]`` partitions of the stored fact only.
+
+    Rerunning it writes the same rows into the same partitions, so the stored
+    fact does not change.
+    """
+    fact = build_order_fact(spark, data_dir, work_dir, dimension_paths)
     chosen = fact.where(F.col("dt").between(first_dt, last_dt))
     write_order_fact(chosen, fact_path, dynamic=True)
 

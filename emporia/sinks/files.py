@@ -34,3 +34,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path`` (a stored table's size on disk)."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())

@@ -91,8 +91,13 @@ def csv_to_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported tracking rows packed into JSON arrays per app (bounded chunks)."""
-    return csv_json.rows_to_json_arrays(landed.action_log(spark, data_dir), "app_name")
+    """Exported tracking rows packed into JSON arrays per app.
+
+    An array holds at most ``CHUNK_ROWS`` rows, so an app with more rows than
+    that gets several arrays (rows of the same ``app_name``).
+    """
+    return csv_json.rows_to_json_arrays(landed.action_log(spark, data_dir), "app_name").select(
+        "app_name", "rows", "json")
 
 
 def json_array_explode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,7 @@ def order_detail_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_coupon_session_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined order lines with the first coupon of their 5 s event-time session."""
     return lines_with_coupons(landed.trade_messages(spark, data_dir)).select(
-        *ORDER_JOIN_COLUMNS[:-1], "coupon_id", "dt")
+        "ts", "detail_id", "order_id", "sku_id", "order_price", "total_amount", "coupon_id", "dt")
 
 
 def order_detail_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,20 +23,24 @@ DAY_MS = 86_400_000
 
 
 def _build(text: Column, pattern: str, with_fraction: bool, zone: str) -> Column:
+    # The shape check guarantees the separators, so one split yields the parts:
+    # year, month, day, hour, minute, second and (optionally) the fraction.
+    parts = F.split(text, "[-: .]", -1)
+
     def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+        return F.get(parts, F.lit(i))
 
     if with_fraction:
-        frac = F.rpad(part(7), 6, "0")
+        frac = F.rpad(F.coalesce(part(6), F.lit("")), 6, "0")
     else:
         frac = F.lit("000000")
-    seconds = F.concat(part(6), F.lit("."), frac).cast("decimal(8,6)")
+    seconds = F.concat(part(5), F.lit("."), frac).try_cast("decimal(8,6)")
     built = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, F.lit(zone),
+        part(0).try_cast("int"), part(1).try_cast("int"), part(2).try_cast("int"),
+        part(3).try_cast("int"), part(4).try_cast("int"), seconds, F.lit(zone),
     )
     # make_timestamp rolls second 60 into the next minute; a wall clock never shows it.
-    return F.when(text.rlike(pattern) & (part(6).cast("int") < 60), built)
+    return F.when(text.rlike(pattern) & (part(5).try_cast("int") < 60), built)
 
 
 def millis_text_to_timestamp(text: Column, zone: str = "UTC") -> Column:

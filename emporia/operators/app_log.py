@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.cleanse import json_long
 from emporia.schemas import APP_COMMON_FIELDS
-from emporia.sources.binlog import json_array, json_object
+from emporia.sources.binlog import evaluate_once, json_array, json_object
 
 RECORD_SCHEMA = (
     "common string, start string, page string, displays string, actions string, ts string, "
@@ -40,24 +40,26 @@ def parse_records(messages: DataFrame) -> DataFrame:
 
     Adds ``_ok`` (value is a JSON object), the raw text of the top-level parts
     and ``_common`` / ``_start`` / ``_page`` as maps (null when absent or not
-    an object), ``_displays`` / ``_actions`` as arrays of element text (null
-    when absent or not an array) and ``log_type``.
+    an object), ``_displays`` as an array of element maps (null elements for
+    non-objects), ``_actions`` as an array of element texts (both null when
+    absent or not an array), ``log_type`` and ``reject_reason``.  The record
+    and each display element are parsed once.
     """
     rec = F.from_json(F.col("value"), RECORD_SCHEMA, _JSON_OPTIONS)
-    parsed = messages.withColumn("_rec", rec).select(
-        "*",
-        (F.col("value").isNotNull() & F.col("_rec").isNotNull()
-         & F.col("_rec._corrupt_record").isNull()).alias("_ok"),
-        json_object(F.col("_rec.common")).alias("_common"),
-        F.col("_rec.start").alias("_start_text"),
-        json_object(F.col("_rec.start")).alias("_start"),
-        F.col("_rec.page").alias("_page_text"),
-        json_object(F.col("_rec.page")).alias("_page"),
-        F.col("_rec.displays").alias("_displays_text"),
-        json_array(F.col("_rec.displays")).alias("_displays"),
-        json_array(F.col("_rec.actions")).alias("_actions"),
-        F.col("_rec.actions").alias("_actions_text"),
-        F.col("_rec.ts").alias("_ts_text"),
+    raw = evaluate_once(messages, _rec=rec)
+    parsed = evaluate_once(
+        raw,
+        _ok=F.col("value").isNotNull() & F.col("_rec").isNotNull()
+        & F.col("_rec._corrupt_record").isNull(),
+        _common=json_object(F.col("_rec.common")),
+        _start_text=F.col("_rec.start"),
+        _start=json_object(F.col("_rec.start")),
+        _page_text=F.col("_rec.page"),
+        _page=json_object(F.col("_rec.page")),
+        _displays_text=F.col("_rec.displays"),
+        _displays=F.transform(json_array(F.col("_rec.displays")), json_object),
+        _actions=json_array(F.col("_rec.actions")),
+        _ts_text=F.col("_rec.ts"),
     ).drop("_rec")
     log_type = (
         F.when(~F.col("_ok"), F.lit(None))
@@ -106,8 +108,8 @@ def display_rows(parsed: DataFrame) -> DataFrame:
     """
     exploded = parsed.where(F.col("log_type") == "display").select(
         "msg_id", "_ts_text", "_common", "_page",
-        F.posexplode("_displays").alias("pos", "_item"),
-    ).withColumn("_d", json_object(F.col("_item"))).where(F.col("_d").isNotNull())
+        F.posexplode("_displays").alias("pos", "_d"),
+    ).where(F.col("_d").isNotNull())
     return exploded.select(
         "msg_id",
         F.col("pos").cast("int").alias("pos"),
@@ -133,10 +135,8 @@ def nested_parts(parsed: DataFrame) -> DataFrame:
     ``displays`` (null when absent or not an array); ``display_items``: item of
     each object element in order; ``action_count``; ``mid``.
     """
-    items = F.transform(
-        F.filter(F.col("_displays"), lambda e: json_object(e).isNotNull()),
-        lambda e: json_object(e)["item"],
-    )
+    items = F.transform(F.filter(F.col("_displays"), lambda m: m.isNotNull()),
+                        lambda m: m["item"])
     return parsed.where(F.col("_ok")).select(
         "msg_id",
         F.col("_common")["mid"].alias("mid"),

@@ -46,42 +46,56 @@ def json_array(text: Column) -> Column:
     return F.from_json(text, "array<string>")
 
 
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each evaluated exactly once per row.
+
+    The optimizer substitutes a projected expression into every predicate and
+    projection that refers to it; for a JSON parse that means parsing the
+    same text again for each reference.  Producing the values through a
+    one-row ``inline`` generator keeps them as computed columns that later
+    filters refer to but cannot re-inline.
+    """
+    packed = F.array(F.struct(*[col.alias(name) for name, col in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def parse_envelopes(messages: DataFrame, shop_tables: list[str] | None = None,
                     database: str = SHOP_DATABASE) -> DataFrame:
     """Add the parsed envelope and a ``reason`` (null when the message decodes).
 
-    Adds ``database, table_name, sql_type, ts, data_items, old_items, reason``.
+    Adds ``database, table_name, sql_type, ts, data_rows, old_rows, reason``:
+    ``data_rows`` / ``old_rows`` hold each element of ``data`` / ``old`` as a
+    text map (null for an element that is not an object).  Every message is
+    parsed once and every element once.
     """
     tables = list(shop_tables or SHOP_TABLES)
-    parsed_ok = F.col("value").isNotNull() & F.col("_env_ok")
-    objects_only = F.forall(F.col("data_items"), lambda e: json_object(e).isNotNull())
+    env = evaluate_once(messages, _env=F.from_json(F.col("value"), ENVELOPE_SCHEMA, _JSON_OPTIONS))
+    items = evaluate_once(
+        env,
+        _ok=F.col("value").isNotNull() & F.col("_env").isNotNull()
+        & F.col("_env._corrupt_record").isNull(),
+        _old_text=F.col("_env.old"),
+        database=F.col("_env.database"),
+        table_name=F.col("_env.table"),
+        sql_type=F.col("_env.type"),
+        ts=F.col("_env.ts").try_cast("bigint"),
+        data_rows=F.transform(json_array(F.col("_env.data")), json_object),
+        old_rows=F.transform(json_array(F.col("_env.old")), json_object),
+    ).drop("_env")
+    objects_only = F.forall(F.col("data_rows"), lambda m: m.isNotNull())
     reason = (
-        F.when(~parsed_ok, "unparsable")
-        .when(F.col("data_items").isNull() | (F.size("data_items") == 0) | ~objects_only, "no_data")
+        F.when(~F.col("_ok"), "unparsable")
+        .when(F.col("data_rows").isNull() | (F.size("data_rows") == 0) | ~objects_only, "no_data")
         .when(F.col("database").isNull() | (F.col("database") != database), "other_database")
         .when(F.col("table_name").isNull() | ~F.col("table_name").isin(tables), "unknown_table")
         .when(F.col("sql_type").isNull() | ~F.col("sql_type").isin(CHANGE_TYPES), "unknown_type")
         .when(
-            F.col("old_items").isNull() & F.col("_old_text").isNotNull()
-            | (F.size("old_items") < F.size("data_items")),
+            F.col("old_rows").isNull() & F.col("_old_text").isNotNull()
+            | (F.size("old_rows") < F.size("data_rows")),
             "old_too_short",
         )
     )
-    # The two helper flags come from the raw parse: a null struct (empty text)
-    # or a filled corrupt-record column means the value is not a JSON object.
-    raw = F.from_json(F.col("value"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    df = messages.withColumn("_env", raw).select(
-        "*",
-        (F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()).alias("_env_ok"),
-        F.col("_env.old").alias("_old_text"),
-        F.col("_env.database").alias("database"),
-        F.col("_env.table").alias("table_name"),
-        F.col("_env.type").alias("sql_type"),
-        F.expr("try_cast(_env.ts as bigint)").alias("ts"),
-        json_array(F.col("_env.data")).alias("data_items"),
-        json_array(F.col("_env.old")).alias("old_items"),
-    ).drop("_env")
-    return df.withColumn("reason", reason).drop("_env_ok", "_old_text")
+    return items.withColumn("reason", reason).drop("_ok", "_old_text")
 
 
 def valid_envelopes(messages: DataFrame, shop_tables: list[str] | None = None) -> DataFrame:
@@ -106,20 +120,13 @@ def explode_changes(envelopes: DataFrame, keep: list[str] | None = None) -> Data
     """
     extra = [c for c in (keep or []) if c not in ("msg_id",)]
     exploded = envelopes.select(
-        "msg_id", "database", "table_name", "sql_type", "ts", "old_items", *extra,
-        F.posexplode("data_items").alias("pos", "_item"),
-    )
-    rows = exploded.select(
-        "msg_id",
-        F.col("pos").cast("int").alias("pos"),
-        "database", "table_name", "sql_type", "ts",
-        json_object(F.col("_item")).alias("row"),
-        json_object(F.get(F.col("old_items"), F.col("pos"))).alias("old"),
-        *extra,
+        "msg_id", "database", "table_name", "sql_type", "ts", "old_rows", *extra,
+        F.posexplode("data_rows").alias("pos", "row"),
     )
-    return rows.select(
-        "msg_id", "pos", "database", "table_name", "sql_type", "ts",
-        F.col("row")["id"].alias("id"), "row", "old", *extra,
+    return exploded.select(
+        "msg_id", F.col("pos").cast("int").alias("pos"), "database", "table_name", "sql_type",
+        "ts", F.col("row")["id"].alias("id"), "row",
+        F.get(F.col("old_rows"), F.col("pos")).alias("old"), *extra,
     )
 
 

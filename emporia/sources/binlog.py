@@ -151,13 +151,33 @@ def change_order() -> Column:
     return F.struct(F.col("ts"), F.col("msg_id"), F.col("pos"))
 
 
+# The envelope fields that route a message, read without the row payload.
+ROUTING_SCHEMA = "database string, table string, type string"
+
+
+def routed_to(messages: DataFrame, tables: list[str], types: list[str] | None = None,
+              database: str = SHOP_DATABASE) -> DataFrame:
+    """Messages whose envelope names ``database`` and one of ``tables`` (and ``types``).
+
+    Only the routing fields are read (one narrow parse per message), so the
+    messages of other tables are dropped before any shuffle.  A message kept
+    here is still fully validated later.
+    """
+    head = evaluate_once(messages, _head=F.from_json(F.col("value"), ROUTING_SCHEMA))
+    cond = (F.col("_head.database") == database) & F.col("_head.table").isin(tables)
+    if types:
+        cond = cond & F.col("_head.type").isin(types)
+    return head.where(cond).drop("_head")
+
+
 def tables_changes(messages: DataFrame, tables: list[str], types: list[str] | None = None,
                    dedupe: bool = True) -> DataFrame:
     """Change rows of some shop tables: ``msg_id, pos, ts, sql_type, table_name, row, old``.
 
-    With ``dedupe`` a message delivered more than once counts once, at its
-    smallest msg_id.
+    Messages of other tables are dropped first.  With ``dedupe`` a message
+    delivered more than once counts once, at its smallest msg_id.
     """
+    messages = routed_to(messages.select("msg_id", "value"), tables, types)
     if dedupe:
         messages = first_deliveries(messages)
     env = valid_envelopes(messages).where(F.col("table_name").isin(tables))

@@ -23,24 +23,20 @@ DAY_MS = 86_400_000
 
 
 def _build(text: Column, pattern: str, with_fraction: bool, zone: str) -> Column:
-    # The shape check guarantees the separators, so one split yields the parts:
-    # year, month, day, hour, minute, second and (optionally) the fraction.
-    parts = F.split(text, "[-: .]", -1)
-
-    def part(i: int) -> Column:
-        return F.get(parts, F.lit(i))
+    # The shape check fixes every field's position, so plain substrings give
+    # the parts: yyyy-MM-dd HH:mm:ss[.fff]
+    def part(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
 
     if with_fraction:
-        frac = F.rpad(F.coalesce(part(6), F.lit("")), 6, "0")
+        frac = F.rpad(F.substring(text, 21, 3), 6, "0")
     else:
         frac = F.lit("000000")
-    seconds = F.concat(part(5), F.lit("."), frac).try_cast("decimal(8,6)")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), frac).try_cast("decimal(8,6)")
     built = F.try_make_timestamp(
-        part(0).try_cast("int"), part(1).try_cast("int"), part(2).try_cast("int"),
-        part(3).try_cast("int"), part(4).try_cast("int"), seconds, F.lit(zone),
-    )
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit(zone))
     # make_timestamp rolls second 60 into the next minute; a wall clock never shows it.
-    return F.when(text.rlike(pattern) & (part(5).try_cast("int") < 60), built)
+    return F.when(text.rlike(pattern) & (part(18, 2) < 60), built)
 
 
 def millis_text_to_timestamp(text: Column, zone: str = "UTC") -> Column:

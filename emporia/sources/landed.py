@@ -15,14 +15,29 @@ from emporia.schemas import ACTION_LOG_SCHEMA, EVENT_DICTIONARY_SCHEMA, LANDED_M
 from emporia.session import table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    Parsing JSON and time text is CPU work done before the first shuffle, so
+    a table stored as one large row group would be parsed by one task.  Such
+    an input is redistributed over the default parallelism; an input that
+    already has that many splits (any large table) is left as it is and costs
+    no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """A landed message table (``msg_id, topic, msg_time, value``)."""
-    return spark.read.schema(LANDED_MESSAGE_SCHEMA).parquet(path)
+    return spread(spark.read.schema(LANDED_MESSAGE_SCHEMA).parquet(path))
 
 
 def read_action_log(spark: SparkSession, path: str) -> DataFrame:
     """The flat tracking log: 41 nullable text columns."""
-    return spark.read.schema(ACTION_LOG_SCHEMA).parquet(path)
+    return spread(spark.read.schema(ACTION_LOG_SCHEMA).parquet(path))
 
 
 def read_dictionary_lines(spark: SparkSession, path: str) -> DataFrame:

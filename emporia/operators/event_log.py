@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.times import event_time_millis
-from emporia.operators.lookups import checked_broadcast
+from emporia.operators.lookups import checked_broadcast, stored_broadcast
 from emporia.schemas import EVENT_FACT_COLUMNS
 
 # Event codes of product and banner exposures.
@@ -72,14 +72,20 @@ def normalize(raw: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def add_event_names(events: DataFrame, dictionary: DataFrame,
-                    max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                    max_broadcast_rows: int = 1_000_000,
+                    source_bytes: int | None = None) -> DataFrame:
     """Left lookup of ``event_name`` by exact event code (null when missing).
 
-    The dictionary holds one row per code; it is broadcast after a row-count
-    check, so the large event side is never shuffled for it.
+    The dictionary holds one row per code and is broadcast, so the large
+    event side is never shuffled for it.  Its size is checked first: from
+    ``source_bytes`` (the stored size of the lines it was loaded from, an
+    upper bound of the dictionary) when given, else by counting rows.
     """
-    names = checked_broadcast(
-        dictionary.select(F.col("event").alias("_code"), "event_name"), max_broadcast_rows)
+    names = dictionary.select(F.col("event").alias("_code"), "event_name")
+    if source_bytes is not None:
+        names = stored_broadcast(names, source_bytes * 20)
+    else:
+        names = checked_broadcast(names, max_broadcast_rows)
     joined = events.join(names, events["event"] == names["_code"], "left")
     return joined.select(*EVENT_FACT_COLUMNS)
 
@@ -98,6 +104,11 @@ def with_route(events: DataFrame) -> DataFrame:
     return events.select(event_route().alias("route"), *events.columns)
 
 
-def event_fact(raw: DataFrame, dictionary_lines: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The 43-column event fact: normalised events with event names."""
-    return add_event_names(normalize(raw, zone), load_dictionary(dictionary_lines))
+def event_fact(raw: DataFrame, dictionary_lines: DataFrame, zone: str = "UTC",
+               lines_bytes: int | None = None) -> DataFrame:
+    """The 43-column event fact: normalised events with event names.
+
+    ``lines_bytes`` is the stored size of the dictionary lines, if known.
+    """
+    return add_event_names(normalize(raw, zone), load_dictionary(dictionary_lines),
+                           source_bytes=lines_bytes)

@@ -54,9 +54,10 @@ def archive_table(changes: DataFrame, table: str) -> DataFrame:
 def route_tables(changes: DataFrame, out_dir: str) -> DataFrame:
     """Write one stored table per database and table; return what was stored.
 
-    Returns ``table_name, changes, columns``.  The tables present come from a
-    count per table (at most one row per registered table), then each table
-    is written with its own columns from the persisted change rows.
+    Returns ``table_name, changes, columns``.  The decoded rows are persisted
+    and counted per table (at most one row per registered table, so the
+    counts are small), then each table present is written with its own
+    column list.
     """
     spark = changes.sparkSession
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
@@ -65,21 +66,14 @@ def route_tables(changes: DataFrame, out_dir: str) -> DataFrame:
         stored = []
         for row in sorted(present, key=lambda r: (r["database"], r["table_name"])):
             path = f"{out_dir}/{row['database']}/{row['table_name']}"
-            archive_table(changes.where(F.col("database") == row["database"]),
-                          row["table_name"]).write.mode("overwrite").parquet(path)
-            stored.append((row["table_name"], path))
+            table = archive_table(changes.where(F.col("database") == row["database"]),
+                                  row["table_name"])
+            table.write.mode("overwrite").parquet(path)
+            stored.append((row["table_name"], row["count"], table.columns))
     finally:
         changes.unpersist()
-    parts = []
-    for table, path in stored:
-        df = spark.read.parquet(path)
-        parts.append(df.groupBy().agg(F.count(F.lit(1)).alias("changes")).select(
-            F.lit(table).alias("table_name"), "changes",
-            F.array(*[F.lit(c) for c in df.columns]).alias("columns")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.createDataFrame(
+        stored, "table_name string, changes bigint, columns array<string>")
 
 
 def binlog_route_tables(spark: SparkSession, data_dir: str) -> DataFrame:

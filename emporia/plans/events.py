@@ -16,7 +16,8 @@ from emporia.functions.times import flexible_text_to_timestamp
 from emporia.operators.event_log import event_fact, load_dictionary, with_route
 from emporia.operators.url_params import url_parameters
 from emporia.schemas import EVENT_FACT_COLUMNS
-from emporia.session import run_dir
+from emporia.session import run_dir, table_path
+from emporia.sinks import files
 from emporia.sinks.topics import publish_json, read_json_topic
 from emporia.sources import csv_json, landed
 
@@ -25,7 +26,9 @@ BUSINESS_ID_COLUMNS = ["user_id", "commodity_id", "store_id"]
 
 
 def normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return event_fact(landed.action_log(spark, data_dir), landed.dictionary_lines(spark, data_dir))
+    lines_path = table_path(data_dir, "event_dictionary_lines")
+    return event_fact(landed.action_log(spark, data_dir), landed.dictionary_lines(spark, data_dir),
+                      lines_bytes=files.size_bytes(spark, lines_path))
 
 
 def routed_events(spark: SparkSession, data_dir: str) -> DataFrame:

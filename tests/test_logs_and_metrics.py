@@ -155,3 +155,12 @@ def test_json_feeds_round_trip(spark):
     want = sorted(json.dumps(dict(zip(raw.columns, row)), sort_keys=True)
                   for row in raw.collect())
     assert back == want
+
+
+def test_json_arrays_one_per_key_within_the_bound(spark):
+    raw = spark.range(1000).select(
+        (F.col("id") % 3).cast("string").alias("app"), F.lit("same").alias("v")).repartition(7)
+    arrays = rows_to_json_arrays(raw, "app").collect()
+    assert sorted((r["app"], r["rows"]) for r in arrays) == [("0", 334), ("1", 333), ("2", 333)]
+    split = rows_to_json_arrays(raw, "app", chunk_rows=100).where(F.col("app") == "0").collect()
+    assert len({r["chunk"] for r in split}) == 4 and sum(r["rows"] for r in split) == 334

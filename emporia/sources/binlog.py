@@ -183,7 +183,10 @@ def tables_changes(messages: DataFrame, tables: list[str], types: list[str] | No
     env = valid_envelopes(messages).where(F.col("table_name").isin(tables))
     if types:
         env = env.where(F.col("sql_type").isin(types))
-    rows = explode_changes(env)
+    # A change is ordered by (ts, msg_id, pos); one without a landing position
+    # cannot be placed.  Requiring it also keeps every consumer of this frame
+    # on the same plan, so jobs reading several tables share one decode stage.
+    rows = explode_changes(env).where(F.col("msg_id").isNotNull())
     return rows.select("msg_id", "pos", "ts", "sql_type", "table_name", "row", "old")
 
 

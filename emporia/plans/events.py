@@ -15,7 +15,7 @@ from emporia.functions.cleanse import integer_text, keep_any_non_empty
 from emporia.functions.times import flexible_text_to_timestamp
 from emporia.operators.event_log import event_fact, load_dictionary, with_route
 from emporia.operators.url_params import url_parameters
-from emporia.schemas import EVENT_FACT_COLUMNS
+from emporia.schemas import ACTION_LOG_COLUMNS, EVENT_FACT_COLUMNS
 from emporia.session import run_dir, table_path
 from emporia.sinks import files
 from emporia.sinks.topics import publish_json, read_json_topic
@@ -89,8 +89,15 @@ def event_log_non_empty_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exported tracking rows as one JSON object per event (empty values left out)."""
-    return csv_json.rows_to_json_objects(landed.action_log(spark, data_dir))
+    """Exported tracking rows as one JSON object per event (empty values left out).
+
+    The tracking rows are exported as CSV files with a header row, read back
+    as text columns and converted, the feed path of the raw event topic.
+    """
+    export = f"{run_dir(spark, 'csv_to_json_events')}/export"
+    csv_json.write_export_csv(landed.action_log(spark, data_dir), export)
+    rows = csv_json.read_export_csv(spark, export, ACTION_LOG_COLUMNS)
+    return csv_json.rows_to_json_objects(rows)
 
 
 def csv_to_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:

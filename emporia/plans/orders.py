@@ -30,7 +30,6 @@ from emporia.session import run_dir
 from emporia.sinks import files
 from emporia.sinks.topics import publish_json, read_json_topic
 from emporia.sources import landed
-from emporia.sources.binlog import reject_envelopes
 
 
 def lines_with_orders(trade: DataFrame, keep_order: bool = False) -> DataFrame:
@@ -105,13 +104,12 @@ def order_detail_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole order job.
 
-    Quarantines undecodable trade messages, syncs the dimensions, builds the
-    fact, stores it partitioned by day and publishes every row as a JSON
-    message (null fields left out).  Returns the stored fact.
+    Syncs the dimensions (which also quarantines undecodable trade and
+    catalog messages under ``dimensions/_rejects``), builds the fact, stores
+    it partitioned by day and publishes every row as a JSON message (null
+    fields left out).  Returns the stored fact.
     """
     work = run_dir(spark, "order_wide_fact")
-    trade = landed.trade_messages(spark, data_dir)
-    reject_envelopes(trade).write.mode("overwrite").parquet(f"{work}/rejects")
     write_order_fact(build_order_fact(spark, data_dir, work), f"{work}/fact")
     fact = read_order_fact(spark, f"{work}/fact")
     publish_json(fact, f"{work}/topic/dwd_order_detail")

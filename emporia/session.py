@@ -14,14 +14,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall-clock times, adaptive execution for
-# runtime broadcast conversion, partition coalescing and skewed-join splits.
+# Settings the jobs are tuned for: UTC wall-clock times, adaptive execution
+# for runtime broadcast conversion, partition coalescing and skewed-join
+# splits, concurrent partition writers and the RocksDB state store.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Writes partitioned by a low-cardinality column (route, day) keep one
+    # open writer per value instead of sorting each task's rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":

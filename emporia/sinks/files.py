@@ -40,3 +40,14 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path`` (a stored table's size on disk)."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file (a marker)."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()

@@ -80,3 +80,17 @@ def _files(root: str) -> dict:
                 with open(full, "rb") as fh:
                     out[os.path.relpath(full, root)] = fh.read()
     return out
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark):
+    root = run_dir(spark, "keyed_bucket_test")
+    table = KeyedTable(spark, root, keys=["k"], order="seq", buckets=8)
+    first = spark.range(200).selectExpr("cast(id as string) as k", "1 as v", "1L as seq")
+    table.upsert(first, 0)
+    assert len(table.bucket_paths()) == 8
+    one = spark.createDataFrame([("7", 2, 2)], "k string, v int, seq long")
+    table.upsert(one, 1)
+    newest = [p for p in table.bucket_paths() if "/versions/1/" in p]
+    assert len(newest) == 1
+    got = {r["k"]: r["v"] for r in table.read().collect()}
+    assert len(got) == 200 and got["7"] == 2 and got["8"] == 1

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.times import second_text_to_timestamp, utc_date
 from emporia.schemas import SHOP_TABLES
-from emporia.session import run_dir
+from emporia.session import run_dir, run_jobs
 from emporia.sources import landed
 from emporia.sources.binlog import decode_changes, reject_envelopes
 
@@ -63,13 +63,14 @@ def route_tables(changes: DataFrame, out_dir: str) -> DataFrame:
     changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = changes.groupBy("database", "table_name").count().collect()
-        stored = []
+        stored, writes = [], []
         for row in sorted(present, key=lambda r: (r["database"], r["table_name"])):
             path = f"{out_dir}/{row['database']}/{row['table_name']}"
             table = archive_table(changes.where(F.col("database") == row["database"]),
                                   row["table_name"])
-            table.write.mode("overwrite").parquet(path)
+            writes.append(lambda t=table, p=path: t.write.mode("overwrite").parquet(p))
             stored.append((row["table_name"], row["count"], table.columns))
+        run_jobs(writes)
     finally:
         changes.unpersist()
     return spark.createDataFrame(

@@ -22,7 +22,7 @@ from emporia.operators.dimensions import (
     required_present,
 )
 from emporia.plans.changes_sql import decoded_changes_cte
-from emporia.session import run_dir, table_path
+from emporia.session import run_dir, run_jobs, table_path
 from emporia.sources import landed
 from emporia.sources.binlog import flatten_row, reject_envelopes, tables_changes
 
@@ -92,13 +92,15 @@ def sync_dimensions(sources: dict[str, DataFrame], out_dir: str) -> dict[str, st
     ``_rejects``.  Returns the snapshot paths.
     """
     paths: dict[str, str] = {}
-    for source, messages in sources.items():
-        specs = [s for s in DIMENSIONS.values() if source_of(s) == source]
-        if not specs:
-            continue
-        changes = tables_changes(messages, sorted({s.table for s in specs}))
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+    writes, persisted = [], []
+    try:
+        for source, messages in sources.items():
+            specs = [s for s in DIMENSIONS.values() if source_of(s) == source]
+            if not specs:
+                continue
+            changes = tables_changes(messages, sorted({s.table for s in specs}))
+            changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+            persisted.append(changes)
             skipped = None
             for spec in specs:
                 flat = flatten_row(changes.where(F.col("table_name") == spec.table),
@@ -106,17 +108,20 @@ def sync_dimensions(sources: dict[str, DataFrame], out_dir: str) -> dict[str, st
                 current = reduce_to_current(flat.where(required_present(spec)), spec,
                                             keep_order=True)
                 path = f"{out_dir}/{spec.name}"
-                current.write.mode("overwrite").parquet(path)
+                writes.append(lambda df=current, p=path: df.write.mode("overwrite").parquet(p))
                 paths[spec.name] = path
                 rows = flat.where(~required_present(spec)).select(
                     F.lit(spec.table).alias("table_name"), "msg_id", "pos", "ts", "sql_type",
                     "id")
                 skipped = rows if skipped is None else skipped.unionByName(rows)
-            skipped.write.mode("overwrite").parquet(f"{out_dir}/_skipped/{source}")
-            reject_envelopes(messages).write.mode("overwrite").parquet(
-                f"{out_dir}/_rejects/{source}")
-        finally:
-            changes.unpersist()
+            writes.append(lambda df=skipped, p=f"{out_dir}/_skipped/{source}":
+                          df.write.mode("overwrite").parquet(p))
+            writes.append(lambda m=messages, p=f"{out_dir}/_rejects/{source}":
+                          reject_envelopes(m).write.mode("overwrite").parquet(p))
+        run_jobs(writes)
+    finally:
+        for df in persisted:
+            df.unpersist()
     return paths
 
 

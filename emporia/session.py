@@ -85,3 +85,20 @@ def is_local_path(path: str) -> bool:
 def table_path(data_dir: str, name: str) -> str:
     """Location of a landed table inside a warehouse data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def run_jobs(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions (callables) at the same time.
+
+    Small writes of several tables each use a few tasks; submitting them from
+    a few threads lets Spark schedule their tasks side by side.  Results come
+    back in the given order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

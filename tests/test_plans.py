@@ -94,3 +94,11 @@ def test_keyed_table_rewrites_only_touched_buckets(spark):
     assert len(newest) == 1
     got = {r["k"]: r["v"] for r in table.read().collect()}
     assert len(got) == 200 and got["7"] == 2 and got["8"] == 1
+
+
+def test_keyed_table_commit_order_not_batch_order(spark):
+    table = KeyedTable(spark, run_dir(spark, "keyed_order_test"), keys=["k"], order="seq")
+    table.upsert(spark.createDataFrame([("a", 1, 1)], "k string, v int, seq long"), 50)
+    table.upsert(spark.createDataFrame([("a", 2, 2), ("b", 3, 2)], "k string, v int, seq long"), 7)
+    assert {r["k"]: r["v"] for r in table.read().collect()} == {"a": 2, "b": 3}
+    assert not table.upsert(spark.createDataFrame([("a", 9, 0)], "k string, v int, seq long"), 50)

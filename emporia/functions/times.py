@@ -70,16 +70,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(ts) / F.lit(DAY_MS)).cast("int"))
 
 
-def millis_to_text(ms: Column, zone: str = "UTC") -> Column:
-    """Epoch ms to ``yyyy-MM-dd HH:mm:ss.SSS`` wall-clock text in ``zone``."""
-    return F.date_format(F.from_utc_timestamp(F.timestamp_millis(ms), zone), "yyyy-MM-dd HH:mm:ss.SSS")
-
-
-def millis_to_day(ms: Column, zone: str = "UTC") -> Column:
-    """Epoch ms to ``yyyyMMdd`` in ``zone``."""
-    return F.date_format(F.from_utc_timestamp(F.timestamp_millis(ms), zone), "yyyyMMdd")
-
-
 def utc_day_key(ts: Column) -> Column:
     """``yyyyMMdd`` of the UTC date of a timestamp."""
     return F.date_format(utc_date(ts), "yyyyMMdd")

@@ -88,3 +88,86 @@ def app_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = write_app_logs(landed.app_log_messages(spark, data_dir), run_dir(spark, "app_log_split"))
     return read_split(spark, paths)
 
+
+
+# --- reference statements ------------------------------------------------------
+
+_COMMON = ["ar", "ba", "ch", "is_new", "md", "mid", "os", "uid", "vc"]
+
+
+def _text(path: str) -> str:
+    """The text rule: strings as they are, other values as compact JSON, null absent."""
+    return (f"CASE WHEN json_type(j, '{path}') IS NULL OR json_type(j, '{path}') = 'NULL' "
+            f"THEN NULL WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') "
+            f"ELSE CAST(json_extract(j, '{path}') AS VARCHAR) END")
+
+
+def _long(path: str) -> str:
+    """The long rule: integer numbers or digit text, anything else 0."""
+    return (f"COALESCE(CASE WHEN json_type(j, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(j, '{path}') AS BIGINT) "
+            f"WHEN json_type(j, '{path}') = 'VARCHAR' AND "
+            f"regexp_full_match(json_extract_string(j, '{path}'), '-?[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string(j, '{path}') AS BIGINT) END, 0)")
+
+
+def _present(path: str) -> str:
+    return f"(json_type(j, '{path}') IS NOT NULL AND json_type(j, '{path}') <> 'NULL')"
+
+
+_PARSED_CTE = f"""
+parsed AS (
+  SELECT msg_id, value::JSON AS j FROM app_log_raw
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+    AND json_type(value::JSON, '$.common') = 'OBJECT'
+),
+typed AS (
+  SELECT *, CASE WHEN {_present('$.start')} THEN 'start'
+                 WHEN {_present('$.displays')} THEN 'display' ELSE 'page' END AS log_type
+  FROM parsed
+)"""
+
+_COMMON_SQL = ", ".join(f"{_text('$.common.' + c)} AS {c}" for c in _COMMON)
+
+START_LOG_SQL = "WITH " + _PARSED_CTE + f"""
+SELECT msg_id, {_long('$.ts')} AS ts, {_COMMON_SQL}, {_text('$.start.entry')} AS entry,
+       {_long('$.start.loading_time')} AS loading_time, {_long('$.start.open_ad_id')} AS open_ad_id,
+       {_long('$.start.open_ad_ms')} AS open_ad_ms,
+       {_long('$.start.open_ad_skip_ms')} AS open_ad_skip_ms
+FROM typed WHERE log_type = 'start'
+"""
+
+PAGE_LOG_SQL = "WITH " + _PARSED_CTE + f"""
+SELECT msg_id, {_long('$.ts')} AS ts, {_COMMON_SQL},
+       {_long('$.page.during_time')} AS during_time,
+       {", ".join(f"{_text('$.page.' + c)} AS {c}" for c in
+                  ["page_id", "last_page_id", "item", "item_type", "source_type"])}
+FROM typed WHERE log_type = 'page'
+"""
+
+# JSON path of the current display element (``pos`` is the unnested index).
+_ELEMENT = "$.displays[' || pos || ']"
+
+DISPLAY_LOG_SQL = "WITH " + _PARSED_CTE + f""",
+displays AS (
+  SELECT msg_id, j, unnest(range(json_array_length(j, '$.displays')::BIGINT)) AS pos
+  FROM typed WHERE log_type = 'display' AND json_type(j, '$.displays') = 'ARRAY'
+)
+SELECT msg_id, CAST(pos AS INTEGER) AS pos, {_long('$.ts')} AS ts, {_COMMON_SQL},
+       {", ".join(f"{_text(_ELEMENT + '.' + c)} AS {c}"
+                  for c in ["display_type", "item", "item_type"])},
+       {_long(_ELEMENT + '.order')} AS "order", {_text(_ELEMENT + '.pos_id')} AS pos_id,
+       {_text('$.page.page_id')} AS page_id
+FROM displays
+WHERE json_type(j, '{_ELEMENT}') = 'OBJECT'
+"""
+
+APP_LOG_REJECTS_SQL = """
+SELECT msg_id,
+       CASE WHEN value IS NULL OR NOT json_valid(value) OR json_type(value::JSON) <> 'OBJECT'
+            THEN 'unparsable' ELSE 'no_common' END AS reason,
+       value
+FROM app_log_raw
+WHERE value IS NULL OR NOT json_valid(value) OR json_type(value::JSON) <> 'OBJECT'
+   OR json_type(value::JSON, '$.common') IS DISTINCT FROM 'OBJECT'
+"""

@@ -189,3 +189,44 @@ def raw_message_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("messages", F.lit(0)).alias("messages"),
         F.coalesce("null_values", F.lit(0)).alias("null_values"),
     )
+
+
+# --- reference statements ------------------------------------------------------
+
+def _quoted(names) -> str:
+    return ", ".join(f"'{n}'" for n in names)
+
+
+BINLOG_REJECTS_SQL = f"""
+WITH m AS (
+  SELECT msg_id, topic, value FROM trade_binlog
+  UNION ALL SELECT msg_id, topic, value FROM catalog_binlog
+),
+p AS (
+  SELECT msg_id, topic, value,
+         CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
+              THEN value::JSON END AS j
+  FROM m
+),
+r AS (
+  SELECT msg_id, topic, value, CASE
+    WHEN j IS NULL THEN 'unparsable'
+    WHEN json_type(j, '$.data') IS DISTINCT FROM 'ARRAY' OR json_array_length(j, '$.data') = 0
+         OR list_contains(list_transform(json_extract(j, '$.data[*]'),
+                                         lambda x: json_type(x) = 'OBJECT'), false)
+      THEN 'no_data'
+    WHEN json_extract_string(j, '$.database') IS DISTINCT FROM 'shopdb' THEN 'other_database'
+    WHEN json_extract_string(j, '$.table') IS NULL
+         OR json_extract_string(j, '$.table') NOT IN ({_quoted(SHOP_TABLES)}) THEN 'unknown_table'
+    WHEN json_extract_string(j, '$.type') IS NULL
+         OR json_extract_string(j, '$.type') NOT IN ('INSERT', 'UPDATE', 'DELETE')
+      THEN 'unknown_type'
+    WHEN json_type(j, '$.old') IS NOT NULL AND json_type(j, '$.old') <> 'NULL'
+         AND (json_type(j, '$.old') <> 'ARRAY'
+              OR json_array_length(j, '$.old') < json_array_length(j, '$.data'))
+      THEN 'old_too_short'
+  END AS reason
+  FROM p
+)
+SELECT msg_id, topic, reason, value FROM r WHERE reason IS NOT NULL
+"""

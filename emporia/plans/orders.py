@@ -229,3 +229,60 @@ SELECT detail_id, order_id, ts,
        CASE WHEN n_orders = 0 THEN NULL ELSE gap_ms END AS gap_ms
 FROM nearest WHERE coalesce(matched, false) = false
 """
+
+
+ORDER_COUPON_SESSION_JOIN_SQL = "WITH " + decoded_changes_cte("trade_binlog") + f""",
+o AS (
+  SELECT ts AS o_ts, json_extract_string(r, '$.id') AS id,
+         json_extract_string(r, '$.create_time') AS create_time,
+         json_extract_string(r, '$.total_amount') AS total_amount
+  FROM changes WHERE table_name = 'order_info' AND sql_type = 'INSERT'
+),
+d AS (
+  SELECT ts AS d_ts, msg_id, pos, json_extract_string(r, '$.id') AS id,
+         json_extract_string(r, '$.order_id') AS order_id,
+         json_extract_string(r, '$.sku_id') AS sku_id,
+         json_extract_string(r, '$.order_price') AS order_price
+  FROM changes WHERE table_name = 'order_detail' AND sql_type = 'INSERT'
+),
+lines AS (
+  SELECT d.d_ts AS ts, d.msg_id, d.pos, d.id AS detail_id, o.id AS order_id, d.sku_id,
+         {_money('d.order_price')} AS order_price, {_money('o.total_amount')} AS total_amount,
+         strftime(strptime(o.create_time, '%Y-%m-%d %H:%M:%S'), '%Y%m%d') AS dt
+  FROM d JOIN o ON d.order_id = o.id AND d.d_ts BETWEEN o.o_ts - 5000 AND o.o_ts + 5000
+  WHERE {second_text_ok('o.create_time')}
+),
+coupons AS (
+  SELECT ts, msg_id, pos, json_extract_string(r, '$.order_detail_id') AS detail_id,
+         json_extract_string(r, '$.coupon_id') AS coupon_id
+  FROM changes WHERE table_name = 'order_detail_coupon' AND sql_type = 'INSERT'
+),
+events AS (
+  SELECT detail_id, ts, msg_id, pos, 1 AS is_line, order_id, sku_id, order_price,
+         total_amount, dt, NULL AS coupon_id FROM lines
+  UNION ALL
+  SELECT detail_id, ts, msg_id, pos, 0, NULL, NULL, NULL, NULL, NULL, coupon_id
+  FROM coupons WHERE detail_id IS NOT NULL
+),
+gaps AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY detail_id ORDER BY ts) > 5000
+                 THEN 1 ELSE 0 END AS brk
+  FROM events
+),
+sessions AS (
+  SELECT *, sum(brk) OVER (PARTITION BY detail_id ORDER BY ts, brk DESC
+                           ROWS UNBOUNDED PRECEDING) AS session
+  FROM gaps
+),
+firsts AS (
+  SELECT detail_id, session,
+         arg_min(struct_pack(ts, order_id, sku_id, order_price, total_amount, dt),
+                 (ts, msg_id, pos)) FILTER (WHERE is_line = 1) AS line,
+         arg_min(coupon_id, (ts, msg_id, pos)) FILTER (WHERE is_line = 0) AS coupon_id
+  FROM sessions GROUP BY detail_id, session
+)
+SELECT line.ts AS ts, detail_id, line.order_id AS order_id, line.sku_id AS sku_id,
+       line.order_price AS order_price, line.total_amount AS total_amount, coupon_id,
+       line.dt AS dt
+FROM firsts WHERE line IS NOT NULL
+"""

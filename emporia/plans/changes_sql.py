@@ -9,26 +9,28 @@ results for the Spark jobs in tests.
 from __future__ import annotations
 
 
-def decoded_changes_cte(source: str, dedupe: bool = True) -> str:
+def decoded_changes_cte(source: str, dedupe: bool = True, prefix: str = "") -> str:
     """CTEs ``first_msgs``, ``valid`` and ``changes`` over the view ``source``.
 
-    ``changes(msg_id, pos, table_name, sql_type, ts, r)``: one row per data
-    element of a decodable envelope, ``r`` the element as JSON.
+    ``changes(msg_id, pos, table_name, sql_type, ts, r, o)``: one row per data
+    element of a decodable envelope, ``r`` the element as JSON.  ``prefix``
+    is put before every CTE name, so several decodes fit in one statement.
     """
     if dedupe:
         first = f"SELECT value, min(msg_id) AS msg_id FROM {source} GROUP BY value"
     else:
         first = f"SELECT value, msg_id FROM {source}"
+    p = prefix
     return f"""
-first_msgs AS ({first}),
-env AS (
-  SELECT msg_id, value::JSON AS j FROM first_msgs
+{p}first_msgs AS ({first}),
+{p}env AS (
+  SELECT msg_id, value::JSON AS j FROM {p}first_msgs
   WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
 ),
-valid AS (
+{p}valid AS (
   SELECT msg_id, json_extract_string(j, '$.table') AS table_name, json_extract_string(j, '$.type') AS sql_type,
          TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) AS ts, json_extract(j, '$.data') AS data, json_extract(j, '$.old') AS old
-  FROM env
+  FROM {p}env
   WHERE json_extract_string(j, '$.database') = 'shopdb'
     AND json_type(json_extract(j, '$.data')) = 'ARRAY' AND json_array_length(json_extract(j, '$.data')) > 0
     AND NOT list_contains(list_transform(json_extract(json_extract(j, '$.data'), '$[*]'),
@@ -38,17 +40,17 @@ valid AS (
          OR (json_type(json_extract(j, '$.old')) = 'ARRAY'
              AND json_array_length(json_extract(j, '$.old')) >= json_array_length(json_extract(j, '$.data'))))
 ),
-exploded AS (
+{p}exploded AS (
   SELECT msg_id, table_name, sql_type, ts, data, old,
          unnest(range(json_array_length(data)::BIGINT)) AS pos
-  FROM valid
+  FROM {p}valid
 ),
-changes AS (
+{p}changes AS (
   SELECT msg_id, CAST(pos AS INTEGER) AS pos, table_name, sql_type, ts,
          json_extract(data, '$[' || pos || ']') AS r,
          CASE WHEN old IS NULL OR json_type(old) = 'NULL' THEN NULL
               ELSE json_extract(old, '$[' || pos || ']') END AS o
-  FROM exploded
+  FROM {p}exploded
 )"""
 
 

@@ -151,9 +151,10 @@ def dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference statements ------------------------------------------------------
 
-def dimension_sql(spec: DimensionSpec, apply_deletes: bool = False) -> str:
-    """Reference statement of one dimension: the last valid change per id."""
-    fields = ",\n         ".join(
+def dimension_select(spec: DimensionSpec, changes: str = "changes",
+                     apply_deletes: bool = False) -> str:
+    """Reference query of one dimension over a decoded-changes CTE named ``changes``."""
+    fields = ",\n           ".join(
         f"json_extract_string(r, '$.{c}') AS {c}" for c in ("id", *spec.columns))
     required = " AND ".join(f"{c} IS NOT NULL" for c in ("id", *spec.required))
     order = "ts DESC, msg_id DESC, pos DESC"
@@ -163,18 +164,21 @@ def dimension_sql(spec: DimensionSpec, apply_deletes: bool = False) -> str:
         f"UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {c}" for c in spec.sticky]
     cols = ", ".join(["id", *plain, "sql_type", *sticky])
     deletes = " AND sql_type <> 'DELETE'" if apply_deletes else ""
-    return "WITH " + decoded_changes_cte(source_of(spec)) + f""",
-flat AS (
-  SELECT ts, msg_id, pos, sql_type,
-         {fields}
-  FROM changes WHERE table_name = '{spec.table}'
-),
-ok AS (SELECT * FROM flat WHERE {required}),
-ranked AS (
-  SELECT {cols}, row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn FROM ok
-)
-SELECT id, {", ".join(spec.columns)} FROM ranked WHERE rn = 1{deletes}
-"""
+    return f"""SELECT id, {", ".join(spec.columns)} FROM (
+  SELECT {cols}, row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn
+  FROM (
+    SELECT ts, msg_id, pos, sql_type,
+           {fields}
+    FROM {changes} WHERE table_name = '{spec.table}'
+  ) flat
+  WHERE {required}
+) ranked WHERE rn = 1{deletes}"""
+
+
+def dimension_sql(spec: DimensionSpec, apply_deletes: bool = False) -> str:
+    """Reference statement of one dimension: the last valid change per id."""
+    return ("WITH " + decoded_changes_cte(source_of(spec)) + "\n"
+            + dimension_select(spec, "changes", apply_deletes))
 
 
 DIM_USER_SQL = dimension_sql(DIMENSIONS["dim_user"])

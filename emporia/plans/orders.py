@@ -24,7 +24,7 @@ from emporia.operators.order_joins import (
     unmatched_details,
 )
 from emporia.plans.changes_sql import decoded_changes_cte, second_text_ok
-from emporia.plans.dimensions import read_snapshot, sync_dimensions
+from emporia.plans.dimensions import dimension_select, read_snapshot, sync_dimensions
 from emporia.schemas import ORDER_FACT_COLUMNS, ORDER_FACT_SCHEMA, ORDER_JOIN_COLUMNS
 from emporia.session import run_dir
 from emporia.sinks import files
@@ -231,23 +231,41 @@ FROM nearest WHERE coalesce(matched, false) = false
 """
 
 
-ORDER_COUPON_SESSION_JOIN_SQL = "WITH " + decoded_changes_cte("trade_binlog") + f""",
+def _session_rows_ctes(changes: str) -> str:
+    """CTEs ending in ``session_rows``: interval-joined lines with their first coupon."""
+    order_cols = ["province_id", "user_id", "order_status", "create_time", "operate_time",
+                  "expire_time", "total_amount", "activity_reduce_amount",
+                  "coupon_reduce_amount", "original_total_amount", "feight_fee"]
+    line_cols = ["order_id", "sku_id", "sku_name", "sku_num", "source_type", "order_price",
+                 "split_total_amount", "split_activity_amount", "split_coupon_amount"]
+    o_fields = ", ".join(f"json_extract_string(r, '$.{c}') AS {c}" for c in order_cols)
+    d_fields = ", ".join(f"json_extract_string(r, '$.{c}') AS {c}" for c in line_cols)
+    money_o = ["total_amount", "activity_reduce_amount", "coupon_reduce_amount",
+               "original_total_amount", "feight_fee"]
+    money_d = ["order_price", "split_total_amount", "split_activity_amount",
+               "split_coupon_amount"]
+    payload = ["order_id", "sku_id", "sku_name", "sku_num", "order_price", "source_type",
+               "province_id", "user_id", "order_status", "total_amount",
+               "activity_reduce_amount", "coupon_reduce_amount", "original_total_amount",
+               "feight_fee", "split_total_amount", "split_activity_amount",
+               "split_coupon_amount", "create_time", "operate_time", "expire_time", "dt"]
+    packed = ", ".join(f"{c} := {c}" for c in ["ts", *payload])
+    nulls = ", ".join(f"NULL AS {c}" for c in payload)
+    return f"""
 o AS (
-  SELECT ts AS o_ts, json_extract_string(r, '$.id') AS id,
-         json_extract_string(r, '$.create_time') AS create_time,
-         json_extract_string(r, '$.total_amount') AS total_amount
-  FROM changes WHERE table_name = 'order_info' AND sql_type = 'INSERT'
+  SELECT ts AS o_ts, json_extract_string(r, '$.id') AS id, {o_fields}
+  FROM {changes} WHERE table_name = 'order_info' AND sql_type = 'INSERT'
 ),
 d AS (
-  SELECT ts AS d_ts, msg_id, pos, json_extract_string(r, '$.id') AS id,
-         json_extract_string(r, '$.order_id') AS order_id,
-         json_extract_string(r, '$.sku_id') AS sku_id,
-         json_extract_string(r, '$.order_price') AS order_price
-  FROM changes WHERE table_name = 'order_detail' AND sql_type = 'INSERT'
+  SELECT ts AS d_ts, msg_id, pos, json_extract_string(r, '$.id') AS id, {d_fields}
+  FROM {changes} WHERE table_name = 'order_detail' AND sql_type = 'INSERT'
 ),
 lines AS (
   SELECT d.d_ts AS ts, d.msg_id, d.pos, d.id AS detail_id, o.id AS order_id, d.sku_id,
-         {_money('d.order_price')} AS order_price, {_money('o.total_amount')} AS total_amount,
+         d.sku_name, d.sku_num, {", ".join(f"{_money('d.' + c)} AS {c}" for c in money_d)},
+         d.source_type, o.province_id, o.user_id, o.order_status,
+         {", ".join(f"{_money('o.' + c)} AS {c}" for c in money_o)},
+         o.create_time, o.operate_time, o.expire_time,
          strftime(strptime(o.create_time, '%Y-%m-%d %H:%M:%S'), '%Y%m%d') AS dt
   FROM d JOIN o ON d.order_id = o.id AND d.d_ts BETWEEN o.o_ts - 5000 AND o.o_ts + 5000
   WHERE {second_text_ok('o.create_time')}
@@ -255,13 +273,13 @@ lines AS (
 coupons AS (
   SELECT ts, msg_id, pos, json_extract_string(r, '$.order_detail_id') AS detail_id,
          json_extract_string(r, '$.coupon_id') AS coupon_id
-  FROM changes WHERE table_name = 'order_detail_coupon' AND sql_type = 'INSERT'
+  FROM {changes} WHERE table_name = 'order_detail_coupon' AND sql_type = 'INSERT'
 ),
 events AS (
-  SELECT detail_id, ts, msg_id, pos, 1 AS is_line, order_id, sku_id, order_price,
-         total_amount, dt, NULL AS coupon_id FROM lines
+  SELECT detail_id, ts, msg_id, pos, 1 AS is_line, {", ".join(payload)}, NULL AS coupon_id
+  FROM lines
   UNION ALL
-  SELECT detail_id, ts, msg_id, pos, 0, NULL, NULL, NULL, NULL, NULL, coupon_id
+  SELECT detail_id, ts, msg_id, pos, 0, {nulls}, coupon_id
   FROM coupons WHERE detail_id IS NOT NULL
 ),
 gaps AS (
@@ -276,13 +294,49 @@ sessions AS (
 ),
 firsts AS (
   SELECT detail_id, session,
-         arg_min(struct_pack(ts, order_id, sku_id, order_price, total_amount, dt),
-                 (ts, msg_id, pos)) FILTER (WHERE is_line = 1) AS line,
+         arg_min(struct_pack({packed}), (ts, msg_id, pos)) FILTER (WHERE is_line = 1) AS line,
          arg_min(coupon_id, (ts, msg_id, pos)) FILTER (WHERE is_line = 0) AS coupon_id
   FROM sessions GROUP BY detail_id, session
-)
-SELECT line.ts AS ts, detail_id, line.order_id AS order_id, line.sku_id AS sku_id,
-       line.order_price AS order_price, line.total_amount AS total_amount, coupon_id,
-       line.dt AS dt
-FROM firsts WHERE line IS NOT NULL
-"""
+),
+session_rows AS (
+  SELECT line.ts AS ts, detail_id, {", ".join(f"line.{c} AS {c}" for c in payload)}, coupon_id
+  FROM firsts WHERE line IS NOT NULL
+)"""
+
+
+ORDER_COUPON_SESSION_JOIN_SQL = (
+    "WITH " + decoded_changes_cte("trade_binlog") + "," + _session_rows_ctes("changes") + """
+SELECT ts, detail_id, order_id, sku_id, order_price, total_amount, coupon_id, dt
+FROM session_rows
+""")
+
+
+def _order_fact_sql() -> str:
+    dims = {name: dimension_select(spec, "t_changes" if spec.table == "user_info"
+                                   else "c_changes")
+            for name, spec in DIMENSIONS.items()}
+    dim_ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in dims.items())
+    return ("WITH " + decoded_changes_cte("trade_binlog", prefix="t_") + ","
+            + decoded_changes_cte("catalog_binlog", prefix="c_") + ","
+            + _session_rows_ctes("t_changes") + ",\n" + dim_ctes + """
+SELECT f.ts, f.detail_id, f.order_id, f.sku_id, f.sku_name, f.sku_num, f.order_price,
+       f.source_type, f.province_id, f.user_id, f.order_status, f.total_amount,
+       f.activity_reduce_amount, f.coupon_reduce_amount, f.original_total_amount, f.feight_fee,
+       f.split_total_amount, f.split_activity_amount, f.split_coupon_amount, f.create_time,
+       f.operate_time, f.expire_time, f.coupon_id,
+       p.name AS province_name, p.area_code AS province_area_code,
+       p.iso_code AS province_iso_code, p.iso_3166_2 AS province_3166_2_code,
+       u.birthday AS user_birthday, u.gender AS user_gender, u.login_name AS user_login_name,
+       k.spu_id, k.tm_id, k.category3_id, s.spu_name, t.tm_name, c.name AS category3_name,
+       f.dt
+FROM session_rows f
+LEFT JOIN dim_user u ON f.user_id = u.id
+LEFT JOIN dim_province p ON f.province_id = p.id
+LEFT JOIN dim_sku k ON f.sku_id = k.id
+LEFT JOIN dim_spu s ON k.spu_id = s.id
+LEFT JOIN dim_trademark t ON k.tm_id = t.id
+LEFT JOIN dim_category3 c ON k.category3_id = c.id
+""")
+
+
+ORDER_WIDE_FACT_SQL = _order_fact_sql()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.times import second_text_to_timestamp, utc_date
+from emporia.plans.changes_sql import decoded_changes_cte
 from emporia.schemas import SHOP_TABLES
 from emporia.session import run_dir, run_jobs
 from emporia.sources import landed
@@ -230,3 +231,41 @@ r AS (
 )
 SELECT msg_id, topic, reason, value FROM r WHERE reason IS NOT NULL
 """
+
+_BOTH_TABLES = ("(SELECT msg_id, value FROM trade_binlog "
+                "UNION ALL SELECT msg_id, value FROM catalog_binlog) both_tables")
+
+BINLOG_REPLAY_FROM_TIME_SQL = "WITH " + decoded_changes_cte(
+    "(SELECT msg_id, value FROM trade_binlog "
+    "WHERE msg_time >= TIMESTAMPTZ '2026-03-05 00:00:00+00') recent", dedupe=False) + """
+SELECT msg_id, pos, table_name, sql_type, ts, json_extract_string(r, '$.id') AS id
+FROM changes
+"""
+
+BINLOG_COLUMN_CHANGES_SQL = "WITH " + decoded_changes_cte(_BOTH_TABLES, dedupe=False) + """,
+cols AS (
+  SELECT msg_id, pos, table_name, sql_type, r, o, unnest(json_keys(r)) AS column_name
+  FROM changes
+),
+paths AS (SELECT *, '$."' || column_name || '"' AS path FROM cols)
+SELECT msg_id, pos, table_name, json_extract_string(r, '$.id') AS id, sql_type, column_name,
+       CASE WHEN sql_type = 'INSERT' THEN NULL
+            WHEN sql_type = 'DELETE' THEN json_extract_string(r, path)
+            WHEN o IS NOT NULL AND json_exists(o, path) THEN json_extract_string(o, path)
+            ELSE json_extract_string(r, path) END AS before,
+       CASE WHEN sql_type = 'DELETE' THEN NULL ELSE json_extract_string(r, path) END AS after,
+       CASE WHEN sql_type IN ('INSERT', 'DELETE') THEN true
+            ELSE coalesce(o IS NOT NULL AND json_exists(o, path), false) END AS updated
+FROM paths
+"""
+
+RAW_MESSAGE_LANDING_SQL = """
+WITH m AS (
+  SELECT topic, msg_time, value FROM trade_binlog
+  UNION ALL SELECT topic, msg_time, value FROM catalog_binlog
+  UNION ALL SELECT topic, msg_time, value FROM app_log_raw
+)
+SELECT topic, CAST(msg_time AT TIME ZONE 'UTC' AS DATE) AS day, count(value) AS messages,
+       count(*) - count(value) AS null_values
+FROM m GROUP BY ALL
+"""

@@ -8,6 +8,10 @@ results for the Spark jobs in tests.
 
 from __future__ import annotations
 
+from emporia.schemas import SHOP_TABLES
+
+SHOP_TABLE_LIST = ", ".join(f"'{t}'" for t in SHOP_TABLES)
+
 
 def decoded_changes_cte(source: str, dedupe: bool = True, prefix: str = "") -> str:
     """CTEs ``first_msgs``, ``valid`` and ``changes`` over the view ``source``.
@@ -35,6 +39,7 @@ def decoded_changes_cte(source: str, dedupe: bool = True, prefix: str = "") -> s
     AND json_type(json_extract(j, '$.data')) = 'ARRAY' AND json_array_length(json_extract(j, '$.data')) > 0
     AND NOT list_contains(list_transform(json_extract(json_extract(j, '$.data'), '$[*]'),
                                          lambda x: json_type(x) = 'OBJECT'), false)
+    AND json_extract_string(j, '$.table') IN ({SHOP_TABLE_LIST})
     AND json_extract_string(j, '$.type') IN ('INSERT', 'UPDATE', 'DELETE')
     AND (json_extract(j, '$.old') IS NULL OR json_type(json_extract(j, '$.old')) = 'NULL'
          OR (json_type(json_extract(j, '$.old')) = 'ARRAY'

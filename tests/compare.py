@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -33,6 +34,8 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

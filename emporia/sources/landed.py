@@ -75,5 +75,15 @@ def raw_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
+    """An event dictionary text file as ``line_no, line``.
+
+    ``line_no`` grows with the position in the file (files in name order),
+    which is all the dictionary needs: a later line of a code wins.
+    """
+    return spark.read.text(path).select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line"))
+
+
 def with_source(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn("source_table", F.lit(name))

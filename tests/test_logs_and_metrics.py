@@ -164,3 +164,13 @@ def test_json_arrays_one_per_key_within_the_bound(spark):
     assert sorted((r["app"], r["rows"]) for r in arrays) == [("0", 334), ("1", 333), ("2", 333)]
     split = rows_to_json_arrays(raw, "app", chunk_rows=100).where(F.col("app") == "0").collect()
     assert len({r["chunk"] for r in split}) == 4 and sum(r["rows"] for r in split) == 334
+
+
+def test_dictionary_from_a_text_file(spark, tmp_path):
+    from emporia.sources.landed import read_dictionary_text
+
+    path = tmp_path / "events.txt"
+    path.write_text("a,first\n\n# comment\nb , bee\na,second\n", encoding="utf-8")
+    got = {r["event"]: r["event_name"] for r in
+           load_dictionary(read_dictionary_text(spark, str(path))).collect()}
+    assert got == {"a": "second", "b": "bee"}

@@ -32,18 +32,20 @@ def decoded_changes_cte(source: str, dedupe: bool = True, prefix: str = "") -> s
   WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'
 ),
 {p}valid AS (
-  SELECT msg_id, json_extract_string(j, '$.table') AS table_name, json_extract_string(j, '$.type') AS sql_type,
-         TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) AS ts, json_extract(j, '$.data') AS data, json_extract(j, '$.old') AS old
+  SELECT msg_id, json_extract_string(j, '$.table') AS table_name,
+         json_extract_string(j, '$.type') AS sql_type,
+         TRY_CAST(json_extract_string(j, '$.ts') AS BIGINT) AS ts,
+         json_extract(j, '$.data') AS data, json_extract(j, '$.old') AS old
   FROM {p}env
   WHERE json_extract_string(j, '$.database') = 'shopdb'
-    AND json_type(json_extract(j, '$.data')) = 'ARRAY' AND json_array_length(json_extract(j, '$.data')) > 0
-    AND NOT list_contains(list_transform(json_extract(json_extract(j, '$.data'), '$[*]'),
+    AND json_type(j, '$.data') = 'ARRAY' AND json_array_length(j, '$.data') > 0
+    AND NOT list_contains(list_transform(json_extract(j, '$.data[*]'),
                                          lambda x: json_type(x) = 'OBJECT'), false)
     AND json_extract_string(j, '$.table') IN ({SHOP_TABLE_LIST})
     AND json_extract_string(j, '$.type') IN ('INSERT', 'UPDATE', 'DELETE')
-    AND (json_extract(j, '$.old') IS NULL OR json_type(json_extract(j, '$.old')) = 'NULL'
-         OR (json_type(json_extract(j, '$.old')) = 'ARRAY'
-             AND json_array_length(json_extract(j, '$.old')) >= json_array_length(json_extract(j, '$.data'))))
+    AND (json_type(j, '$.old') IS NULL OR json_type(j, '$.old') = 'NULL'
+         OR (json_type(j, '$.old') = 'ARRAY'
+             AND json_array_length(j, '$.old') >= json_array_length(j, '$.data')))
 ),
 {p}exploded AS (
   SELECT msg_id, table_name, sql_type, ts, data, old,

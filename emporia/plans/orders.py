@@ -177,40 +177,6 @@ def _money(expr: str) -> str:
     return f"COALESCE(TRY_CAST({expr} AS DOUBLE), 0.0)"
 
 
-ORDER_DETAIL_INTERVAL_JOIN_SQL = "WITH " + decoded_changes_cte("trade_binlog") + f""",
-o AS (
-  SELECT ts AS o_ts, json_extract_string(r, '$.id') AS id, json_extract_string(r, '$.province_id') AS province_id, json_extract_string(r, '$.user_id') AS user_id,
-         json_extract_string(r, '$.order_status') AS order_status, json_extract_string(r, '$.create_time') AS create_time,
-         json_extract_string(r, '$.operate_time') AS operate_time, json_extract_string(r, '$.expire_time') AS expire_time,
-         json_extract_string(r, '$.total_amount') AS total_amount, json_extract_string(r, '$.activity_reduce_amount') AS activity_reduce_amount,
-         json_extract_string(r, '$.coupon_reduce_amount') AS coupon_reduce_amount,
-         json_extract_string(r, '$.original_total_amount') AS original_total_amount, json_extract_string(r, '$.feight_fee') AS feight_fee
-  FROM changes WHERE table_name = 'order_info' AND sql_type = 'INSERT'
-),
-d AS (
-  SELECT ts AS d_ts, json_extract_string(r, '$.id') AS id, json_extract_string(r, '$.order_id') AS order_id, json_extract_string(r, '$.sku_id') AS sku_id,
-         json_extract_string(r, '$.sku_name') AS sku_name, json_extract_string(r, '$.sku_num') AS sku_num, json_extract_string(r, '$.source_type') AS source_type,
-         json_extract_string(r, '$.order_price') AS order_price, json_extract_string(r, '$.split_total_amount') AS split_total_amount,
-         json_extract_string(r, '$.split_activity_amount') AS split_activity_amount,
-         json_extract_string(r, '$.split_coupon_amount') AS split_coupon_amount
-  FROM changes WHERE table_name = 'order_detail' AND sql_type = 'INSERT'
-)
-SELECT d.d_ts AS ts, d.id AS detail_id, o.id AS order_id, d.sku_id, d.sku_name, d.sku_num,
-       {_money('d.order_price')} AS order_price, d.source_type, o.province_id, o.user_id,
-       o.order_status, {_money('o.total_amount')} AS total_amount,
-       {_money('o.activity_reduce_amount')} AS activity_reduce_amount,
-       {_money('o.coupon_reduce_amount')} AS coupon_reduce_amount,
-       {_money('o.original_total_amount')} AS original_total_amount,
-       {_money('o.feight_fee')} AS feight_fee,
-       {_money('d.split_total_amount')} AS split_total_amount,
-       {_money('d.split_activity_amount')} AS split_activity_amount,
-       {_money('d.split_coupon_amount')} AS split_coupon_amount,
-       o.create_time, o.operate_time, o.expire_time,
-       strftime(strptime(o.create_time, '%Y-%m-%d %H:%M:%S'), '%Y%m%d') AS dt
-FROM d JOIN o ON d.order_id = o.id AND d.d_ts BETWEEN o.o_ts - 5000 AND o.o_ts + 5000
-WHERE {second_text_ok('o.create_time')}
-"""
-
 ORDER_DETAIL_UNMATCHED_SQL = "WITH " + decoded_changes_cte("trade_binlog") + """,
 o AS (SELECT DISTINCT json_extract_string(r, '$.id') AS id, ts FROM changes
       WHERE table_name = 'order_info' AND sql_type = 'INSERT' AND json_extract_string(r, '$.id') IS NOT NULL),
@@ -304,6 +270,15 @@ session_rows AS (
 )"""
 
 
+ORDER_DETAIL_INTERVAL_JOIN_SQL = (
+    "WITH " + decoded_changes_cte("trade_binlog") + "," + _session_rows_ctes("changes") + """
+SELECT ts, detail_id, order_id, sku_id, sku_name, sku_num, order_price, source_type,
+       province_id, user_id, order_status, total_amount, activity_reduce_amount,
+       coupon_reduce_amount, original_total_amount, feight_fee, split_total_amount,
+       split_activity_amount, split_coupon_amount, create_time, operate_time, expire_time, dt
+FROM lines
+""")
+
 ORDER_COUPON_SESSION_JOIN_SQL = (
     "WITH " + decoded_changes_cte("trade_binlog") + "," + _session_rows_ctes("changes") + """
 SELECT ts, detail_id, order_id, sku_id, order_price, total_amount, coupon_id, dt

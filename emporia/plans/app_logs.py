@@ -171,3 +171,23 @@ FROM app_log_raw
 WHERE value IS NULL OR NOT json_valid(value) OR json_type(value::JSON) <> 'OBJECT'
    OR json_type(value::JSON, '$.common') IS DISTINCT FROM 'OBJECT'
 """
+
+
+def _body(sql: str) -> str:
+    """The final SELECT of a statement that starts with the shared parse CTEs."""
+    return sql.split(_PARSED_CTE, 1)[1]
+
+
+_DISPLAY_CTE, _DISPLAY_SELECT = _body(DISPLAY_LOG_SQL).split("\n)\nSELECT", 1)
+
+APP_LOG_SPLIT_SQL = "WITH " + _PARSED_CTE + _DISPLAY_CTE + """
+),
+start_rows AS (""" + _body(START_LOG_SQL) + """),
+page_rows AS (""" + _body(PAGE_LOG_SQL) + """),
+display_rows AS (SELECT""" + _DISPLAY_SELECT + """)
+SELECT 'start' AS log_type, msg_id, 0 AS pos, ts, mid, uid, NULL AS page_id FROM start_rows
+UNION ALL
+SELECT 'display', msg_id, pos, ts, mid, uid, page_id FROM display_rows
+UNION ALL
+SELECT 'page', msg_id, 0, ts, mid, uid, page_id FROM page_rows
+"""

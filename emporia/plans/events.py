@@ -217,3 +217,21 @@ SELECT * FROM user_action_log
 WHERE coalesce(user_id, '') <> '' OR coalesce(commodity_id, '') <> ''
    OR coalesce(store_id, '') <> ''
 """
+
+ACTION_LOG_TABLE_SQL = "WITH " + EVENT_FACT_CTE + r"""
+SELECT event, user_id, app_name, event_time,
+       CASE WHEN regexp_full_match(event_time_stamp,
+                                   '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?')
+                 AND try_strptime(substr(event_time_stamp, 1, 19), '%Y-%m-%d %H:%M:%S')
+                     IS NOT NULL
+            THEN make_timestamp((epoch_ms(strptime(substr(event_time_stamp, 1, 19),
+                                                   '%Y-%m-%d %H:%M:%S'))
+                   + CASE WHEN length(event_time_stamp) > 20
+                          THEN CAST(rpad(substr(event_time_stamp, 21), 3, '0') AS BIGINT)
+                          ELSE 0 END) * 1000)
+       END AS event_time_ts,
+       spu_id,
+       CASE WHEN regexp_full_match(spu_quantity, '[+-]?[0-9]+')
+            THEN TRY_CAST(spu_quantity AS BIGINT) END AS spu_quantity_n
+FROM fact WHERE route = 'action'
+"""

@@ -315,3 +315,17 @@ LEFT JOIN dim_category3 c ON k.category3_id = c.id
 
 
 ORDER_WIDE_FACT_SQL = _order_fact_sql()
+
+
+ORDER_WIDE_FACT_BACKFILL_SQL = (
+    "SELECT ts, detail_id, order_id, sku_id, order_price, user_id, total_amount, coupon_id, "
+    "user_login_name, spu_name, tm_name, category3_name, province_name, dt FROM ("
+    + ORDER_WIDE_FACT_SQL + ") fact WHERE dt BETWEEN '20260304' AND '20260305'"
+)
+
+ORDER_FACT_TABLE_SQL = (
+    "SELECT * REPLACE ("
+    + ", ".join(f"CASE WHEN {second_text_ok(c)} THEN strptime({c}, '%Y-%m-%d %H:%M:%S') END AS {c}"
+                for c in ("create_time", "operate_time", "expire_time"))
+    + ") FROM (" + ORDER_WIDE_FACT_SQL + ") fact"
+)

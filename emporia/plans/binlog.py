@@ -269,3 +269,12 @@ SELECT topic, CAST(msg_time AT TIME ZONE 'UTC' AS DATE) AS day, count(value) AS
        count(*) - count(value) AS null_values
 FROM m GROUP BY ALL
 """
+
+BINLOG_ROUTE_TABLES_SQL = "WITH " + decoded_changes_cte(_BOTH_TABLES, dedupe=False) + """
+SELECT table_name, count(*) AS changes,
+       CASE table_name """ + "\n            ".join(
+    f"WHEN '{t}' THEN [{', '.join(repr(c) for c in [*ARCHIVE_LEAD_COLUMNS, *cols])}]"
+    for t, cols in SHOP_TABLES.items()) + """
+       END AS columns
+FROM changes GROUP BY table_name
+"""

@@ -188,3 +188,15 @@ DIM_SKU_SQL = dimension_sql(DIMENSIONS["dim_sku"])
 DIM_PROVINCE_SQL = dimension_sql(DIMENSIONS["dim_province"])
 DIM_TRADEMARK_SQL = dimension_sql(DIMENSIONS["dim_trademark"])
 DIM_CATEGORY3_SQL = dimension_sql(DIMENSIONS["dim_category3"])
+
+
+DIMENSION_SYNC_SQL = (
+    "WITH " + decoded_changes_cte("trade_binlog", prefix="t_") + ","
+    + decoded_changes_cte("catalog_binlog", prefix="c_") + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{spec.table}' AS dim, id, "
+        f"MAP([{', '.join(repr(c) for c in spec.columns)}], [{', '.join(spec.columns)}]) AS attrs "
+        f"FROM ({dimension_select(spec, 't_changes' if spec.table == 'user_info' else 'c_changes')})"
+        f" d_{spec.name}"
+        for spec in DIMENSIONS.values())
+)

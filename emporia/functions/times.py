@@ -68,8 +68,3 @@ def day_string(text: Column, zone: str = "UTC") -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_millis(ts) / F.lit(DAY_MS)).cast("int"))
-
-
-def utc_day_key(ts: Column) -> Column:
-    """``yyyyMMdd`` of the UTC date of a timestamp."""
-    return F.date_format(utc_date(ts), "yyyyMMdd")

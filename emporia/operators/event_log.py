@@ -24,8 +24,6 @@ EXPOSURE_EVENTS = ["ProductExposure", "banner_exposure"]
 # Event codes of page and screen views.
 PAGE_VIEW_EVENTS = ["activity_pageview", "$pageview", "$MPViewScreen", "$AppViewScreen"]
 
-ROUTES = ["action", "exposure", "page_view"]
-
 # Raw column -> event fact column where the name changes.
 RENAMED = {
     "commodity_id": "spu_id",

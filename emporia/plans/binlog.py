@@ -25,9 +25,6 @@ from emporia.sources.binlog import decode_changes, reject_envelopes
 
 log = logging.getLogger(__name__)
 
-# Start positions a change job can be asked to read from.
-START_MODES = ["earliest", "latest", "timestamp", "committed"]
-
 
 def binlog_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One change row per changed database row, from trade and catalog messages."""

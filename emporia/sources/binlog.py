@@ -28,11 +28,6 @@ ENVELOPE_SCHEMA = (
 )
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
-# Reasons a message yields no change rows, in the order they are checked.
-REJECT_REASONS = [
-    "unparsable", "no_data", "other_database", "unknown_table", "unknown_type", "old_too_short",
-]
-
 ROW_MAP = "map<string,string>"
 
 

@@ -83,7 +83,3 @@ def read_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
     """
     return spark.read.text(path).select(
         (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line"))
-
-
-def with_source(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("source_table", F.lit(name))

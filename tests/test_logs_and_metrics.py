@@ -174,3 +174,15 @@ def test_dictionary_from_a_text_file(spark, tmp_path):
     got = {r["event"]: r["event_name"] for r in
            load_dictionary(read_dictionary_text(spark, str(path))).collect()}
     assert got == {"a": "second", "b": "bee"}
+
+
+def test_money_cleansing_and_raw_text(spark, tmp_path):
+    from emporia.functions.cleanse import amounts_cleanse
+    from emporia.sources.landed import raw_text
+
+    df = spark.createDataFrame([("12.50", None), ("abc", " 3 "), ("", "1e2")], "a string, b string")
+    got = [tuple(r) for r in amounts_cleanse(df, ["a", "b"]).collect()]
+    assert got == [(12.5, 0.0), (0.0, 3.0), (0.0, 100.0)]
+    path = tmp_path / "lines.txt"
+    path.write_text("{bad\n\n{\"a\": 1}\n", encoding="utf-8")
+    assert [r["value"] for r in raw_text(spark, str(path)).collect()] == ["{bad", "", '{"a": 1}']

@@ -127,3 +127,13 @@ def test_replay_window_modes(spark):
     assert replay_window(msgs, "timestamp", "2026-03-02 00:00:02").count() == 2
     assert replay_window(msgs, "committed", committed_msg_id=0).count() == 3
     assert replay_window(msgs, "unknown-mode").count() == 4
+
+
+def test_stream_start_modes_filter_on_arrival_time(spark):
+    from emporia.streaming.sources import _start_filter
+
+    msgs = messages(spark, ["a", "b", "c", "d"])
+    assert _start_filter(msgs, "earliest", None).count() == 4
+    assert _start_filter(msgs, "committed", None).count() == 4
+    assert _start_filter(msgs, "timestamp", "2026-03-02 00:00:03").count() == 1
+    assert _start_filter(msgs, "latest", None).count() == 0

@@ -130,10 +130,10 @@ def test_replay_window_modes(spark):
 
 
 def test_stream_start_modes_filter_on_arrival_time(spark):
-    from emporia.streaming.sources import _start_filter
+    from emporia.streaming.sources import start_filter
 
     msgs = messages(spark, ["a", "b", "c", "d"])
-    assert _start_filter(msgs, "earliest", None).count() == 4
-    assert _start_filter(msgs, "committed", None).count() == 4
-    assert _start_filter(msgs, "timestamp", "2026-03-02 00:00:03").count() == 1
-    assert _start_filter(msgs, "latest", None).count() == 0
+    assert start_filter(msgs, "earliest", None).count() == 4
+    assert start_filter(msgs, "committed", None).count() == 4
+    assert start_filter(msgs, "timestamp", "2026-03-02 00:00:03").count() == 1
+    assert start_filter(msgs, "latest", None).count() == 0

@@ -166,8 +166,8 @@ def land_raw(messages: DataFrame, path: str) -> None:
 def raw_message_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw messages of every topic by topic and day.
 
-    Returns ``topic, day, messages, null_values``: values stored (counted
-    from the archive as read back) and null values (not stored).
+    Returns ``topic, day, messages, null_values``: values stored and null
+    values (not stored), counted in one aggregation over the landed messages.
     """
     messages = None
     for name in RAW_TOPIC_TABLES:
@@ -175,17 +175,10 @@ def raw_message_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         messages = df if messages is None else messages.unionByName(df)
     path = f"{run_dir(spark, 'raw_message_landing')}/raw"
     land_raw(messages, path)
-    stored = spark.read.parquet(path).groupBy("topic", F.col("day").cast("date").alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"))
-    nulls = (
-        messages.where(F.col("value").isNull())
-        .groupBy("topic", utc_date(F.col("msg_time")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("null_values"))
-    )
-    return stored.join(nulls, ["topic", "day"], "full").select(
-        "topic", "day",
-        F.coalesce("messages", F.lit(0)).alias("messages"),
-        F.coalesce("null_values", F.lit(0)).alias("null_values"),
+    return (
+        messages.groupBy("topic", utc_date(F.col("msg_time")).alias("day"))
+        .agg(F.count("value").alias("messages"),
+             (F.count(F.lit(1)) - F.count("value")).alias("null_values"))
     )
 
 

@@ -102,3 +102,15 @@ def test_keyed_table_commit_order_not_batch_order(spark):
     table.upsert(spark.createDataFrame([("a", 2, 2), ("b", 3, 2)], "k string, v int, seq long"), 7)
     assert {r["k"]: r["v"] for r in table.read().collect()} == {"a": 2, "b": 3}
     assert not table.upsert(spark.createDataFrame([("a", 9, 0)], "k string, v int, seq long"), 50)
+
+
+def test_raw_landing_stores_values_unchanged(spark, sf0001):
+    from emporia.plans.binlog import land_raw
+    from emporia.sources import landed
+
+    messages = landed.trade_messages(spark, sf0001)
+    path = f"{run_dir(spark, 'raw_landing_test')}/raw"
+    land_raw(messages, path)
+    stored = spark.read.parquet(path).select("topic", "value")
+    source = messages.where(F.col("value").isNotNull()).select("topic", "value")
+    assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0

@@ -114,3 +114,22 @@ def test_raw_landing_stores_values_unchanged(spark, sf0001):
     stored = spark.read.parquet(path).select("topic", "value")
     source = messages.where(F.col("value").isNotNull()).select("topic", "value")
     assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
+
+
+def test_lookup_broadcasts_only_within_the_bound(spark):
+    from emporia.operators.lookups import lookup
+
+    fact = spark.range(100).selectExpr("cast(id % 7 as string) as k", "id")
+    dim = spark.range(7).selectExpr("cast(id as string) as id", "concat('n', id) as name")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = lookup(fact, dim, "k", "id", {"name": "name"}, stored_bytes=1_000)
+        large = lookup(fact, dim, "k", "id", {"name": "name"}, stored_bytes=10**12)
+        assert "BroadcastHashJoin" in _plan(small)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert small.count() == large.count() == 100
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

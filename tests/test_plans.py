@@ -133,3 +133,13 @@ def test_lookup_broadcasts_only_within_the_bound(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_spread_only_touches_inputs_with_few_splits(spark):
+    from emporia.sources.landed import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(10).coalesce(1)
+    many = spark.range(1000).repartition(cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many) is many

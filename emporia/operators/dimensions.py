@@ -85,6 +85,7 @@ def dimension_changes(messages: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def required_present(spec: DimensionSpec):
+    """True when the key and every required column of ``spec`` are non-null."""
     cond = F.col("id").isNotNull()
     for c in spec.required:
         cond = cond & F.col(c).isNotNull()

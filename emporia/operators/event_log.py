@@ -99,6 +99,7 @@ def event_route():
 
 
 def with_route(events: DataFrame) -> DataFrame:
+    """Events with a leading ``route`` column."""
     return events.select(event_route().alias("route"), *events.columns)
 
 

@@ -33,6 +33,7 @@ def _source_messages(spark: SparkSession, data_dir: str, spec: DimensionSpec) ->
 
 def build_dimension(messages: DataFrame, spec: DimensionSpec, apply_deletes: bool = False,
                     keep_order: bool = False) -> DataFrame:
+    """One dimension from landed change messages (redeliveries counted once)."""
     changes = flatten_row(tables_changes(messages, [spec.table]), ["id", *spec.columns])
     return reduce_to_current(changes.where(required_present(spec)), spec, apply_deletes,
                              keep_order)
@@ -131,6 +132,7 @@ def source_of(spec: DimensionSpec) -> str:
 
 
 def read_snapshot(spark: SparkSession, path: str, spec: DimensionSpec) -> DataFrame:
+    """A stored dimension snapshot as ``id`` plus the spec's columns."""
     return spark.read.parquet(path).select("id", *spec.columns)
 
 

@@ -78,6 +78,7 @@ def write_order_fact(fact: DataFrame, path: str, dynamic: bool = False) -> None:
 
 
 def read_order_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact with its declared column types (``dt`` stays text)."""
     return spark.read.schema(ORDER_FACT_SCHEMA).parquet(path).select(*ORDER_FACT_COLUMNS)
 
 

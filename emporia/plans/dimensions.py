@@ -115,7 +115,10 @@ def sync_dimensions(sources: dict[str, DataFrame], out_dir: str) -> dict[str, st
                     F.lit(spec.table).alias("table_name"), "msg_id", "pos", "ts", "sql_type",
                     "id")
                 skipped = rows if skipped is None else skipped.unionByName(rows)
-            writes.append(lambda df=skipped, p=f"{out_dir}/_skipped/{source}":
+            # The skip log unions one frame per dimension; it is small, so it is
+            # written from as many tasks as the cluster has cores.
+            cores = messages.sparkSession.sparkContext.defaultParallelism
+            writes.append(lambda df=skipped.coalesce(cores), p=f"{out_dir}/_skipped/{source}":
                           df.write.mode("overwrite").parquet(p))
             writes.append(lambda m=messages, p=f"{out_dir}/_rejects/{source}":
                           reject_envelopes(m).write.mode("overwrite").parquet(p))

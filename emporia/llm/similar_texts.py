@@ -116,19 +116,25 @@ def choose_paths(sets: DataFrame) -> DataFrame:
     return whole
 
 
-def tie_bucket(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ties (member, leader) of one bucket, by position."""
-    open_, members, leaders = np.ones(len(signature), bool), [], []
+def tie_bucket(signature: np.ndarray) -> tuple[list[int], list[int]]:
+    """Ties (member, leader) of one bucket, by position; fewer than it has sets.
+
+    A tie inside a group that is already connected adds nothing and is left out.
+    """
+    open_, group = np.ones(len(signature), bool), np.arange(len(signature))
+    members, leaders = [], []
     while open_.any():
         leader = int(open_.argmax())
         agree = (signature == signature[leader]).mean(1)
         open_ &= agree < CLOSE
         open_[leader] = False
-        near = np.flatnonzero(agree >= NEAR)
-        near = near[near != leader]
-        members.append(near)
-        leaders.append(np.full(len(near), leader))
-    return np.concatenate(members), np.concatenate(leaders)
+        near = np.flatnonzero((agree >= NEAR) & (group != group[leader]))
+        if len(near):
+            joined, first = np.unique(group[near], return_index=True)
+            members += near[first].tolist()
+            leaders += [leader] * len(first)
+            group[np.isin(group, joined)] = group[leader]
+    return members, leaders
 
 
 def tie_buckets(rows: pa.Table) -> pa.Table:

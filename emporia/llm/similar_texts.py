@@ -224,7 +224,8 @@ def similar_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("set"), F.col("chunks")).cast("int")
     members = stage(groups.join(sizes, "component").join(sets.select("set", F.col("doc_id").alias("member"), "copies"), "set").withColumn("chunk", chunk), "similar_texts")
-    texts = docs.select(F.col(key).cast("long").alias("member"), F.col(text).alias("text")).join(members, "member")
+    # Members grow with the documents, so both sides are always dealt by id, at every size.
+    texts = docs.select(F.col(key).cast("long").alias("member"), F.col(text).alias("text")).join(members.hint("merge"), "member")
     tiled = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         "set", "copies", "text", F.xxhash64("component", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tile"),
         F.when(F.col("chunk") == F.col("other"), 2).when(F.col("chunk") < F.col("other"), 0).otherwise(1).alias("side"))

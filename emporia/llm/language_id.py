@@ -188,6 +188,8 @@ class Reader:
         self.sums = np.concatenate([self.sums, sums])
 
     def read(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        if not self.network.languages:
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         split = [text.split() if text and LETTER.search(text) else [] for text in texts]
         if len(self.rows) > CACHED_WORDS:
             self.rows, self.sums = {}, self.sums[:0]
@@ -195,7 +197,7 @@ class Reader:
             self._learn(new)
         names, scores, find = [], [], self.rows.__getitem__
         for words in split:
-            if not words or not self.network.languages:
+            if not words:
                 names.append(UNDETERMINED)
                 scores.append(0.0)
                 continue

@@ -100,13 +100,14 @@ def calibrate(scored: DataFrame) -> float | None:
     if not allow or not block:
         return None
     below_allow = below_block = 0
-    best, ends = -1.0, []
+    best, ends, last = -1.0, [], bins[0]["bin"] - 1
     for r in bins:
         value = below_block / block - below_allow / allow
         if value > best + 1e-12:
-            best, ends = value, [r["bin"], r["bin"]]
+            best, ends = value, [last + 1, r["bin"]]  # the middle of a gap between bins
         elif ends and value == best:
             ends[1] = r["bin"]
+        last = r["bin"]
         below_allow, below_block = below_allow + r["allow"], below_block + r["block"]
     return sum(ends) / 2 * BINS
 

@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 TRAINING_TEXTS = 1200
 PIECE = 24
 HIDDEN = 10
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 LETTER = regex.compile(r"\p{L}")
 
 

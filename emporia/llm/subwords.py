@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # Contractions, words, numbers and other signs with the space before them, then white space.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 SHORT_WORD = 40
 NEVER = 1 << 40
 
@@ -75,6 +75,9 @@ class BytePairVocabulary:
         self.cache: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        self.cache, self.pieces = {}, {}
+
     def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = a * self.size + b
         at = np.searchsorted(self.pair_keys, keys)
@@ -238,19 +241,6 @@ def load_vocabulary(path: str) -> str:
         return file.read()
 
 
-def _in_slices(texts: list, size: int = 2_000_000) -> Iterator[list]:
-    """Slices of a batch of about ``size`` characters each, to bound what is held at a time."""
-    held, n = [], 0
-    for text in texts:
-        held.append(text)
-        n += len(text or ())
-        if n >= size:
-            yield held
-            held, n = [], 0
-    if held:
-        yield held
-
-
 def encode_column(text: Column, spec) -> Column:
     """Token ids of a text column, as binary little-endian unsigned 32-bit integers.
 
@@ -260,8 +250,9 @@ def encode_column(text: Column, spec) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(spec.value)
         for batch in batches:
-            out = [ids for part in _in_slices(batch.to_pylist()) for ids in vocabulary.encode(part)]
-            yield pa.array(out, pa.binary())
+            yield pa.chunked_array([pa.array(vocabulary.encode(batch.slice(i, 500).to_pylist()), pa.binary())
+                                    for i in range(0, len(batch), 500)], pa.binary()).combine_chunks()
+        vocabulary.forget()  # the worker may serve other jobs next
 
     return encode(text)
 
@@ -272,7 +263,7 @@ def decode_column(ids: Column, spec) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(spec.value)
         for batch in batches:
-            yield pa.array((None if x is None else vocabulary.decode(x) for x in batch.to_pylist()), pa.string())
+            yield pa.array((None if x is None else vocabulary.decode(x) for x in (ids.as_py() for ids in batch)), pa.string())
 
     return decode(ids)
 

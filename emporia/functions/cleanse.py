@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text holding only an optional minus sign and digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+# Decimal text, with an exponent and white space around it allowed; no NaN, infinity or type letter.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def amount(text: Column) -> Column:
     """Money text to double; null or non-numeric text is 0.0."""
-    return F.coalesce(text.try_cast("double"), F.lit(0.0))
+    return F.coalesce(F.when(text.cast("string").rlike(NUMBER_TEXT), text.try_cast("double")), F.lit(0.0))
 
 
 def amounts_cleanse(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -35,7 +37,7 @@ def json_long(text: Column) -> Column:
 
 def integer_text(text: Column) -> Column:
     """Text as bigint when it is an optional sign and digits only, else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def any_non_empty(columns: Iterable[str]) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.cleanse import json_long
 from emporia.schemas import APP_COMMON_FIELDS
-from emporia.sources.binlog import evaluate_once, json_array, json_object
+from emporia.sources.binlog import evaluate_once, json_array, json_object, single_json_value
 
 RECORD_SCHEMA = (
     "common string, start string, page string, displays string, actions string, ts string, "
@@ -50,7 +50,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         raw,
         _ok=F.col("value").isNotNull() & F.col("_rec").isNotNull()
-        & F.col("_rec._corrupt_record").isNull(),
+        & F.col("_rec._corrupt_record").isNull() & single_json_value(F.col("value")),
         _common=json_object(F.col("_rec.common")),
         _start_text=F.col("_rec.start"),
         _start=json_object(F.col("_rec.start")),

@@ -100,14 +100,13 @@ def csv_to_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_json.rows_to_json_objects(rows)
 
 
-def csv_to_json_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_json_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported tracking rows packed into JSON arrays per app.
 
-    An array holds at most ``CHUNK_ROWS`` rows, so an app with more rows than
-    that gets several arrays (rows of the same ``app_name``).
+    ``pack`` numbers the arrays of an app, each of about ``PACK_ROWS`` rows;
+    columns and key (``app_name``, ``pack``) are the same however busy an app is.
     """
-    return csv_json.rows_to_json_arrays(landed.action_log(spark, data_dir), "app_name").select(
-        "app_name", "rows", "json")
+    return csv_json.rows_to_json_arrays(landed.action_log(spark, data_dir), "app_name")
 
 
 def json_array_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def json_array_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     lines and read back as files.
     """
     folder = f"{run_dir(spark, 'json_array_explode')}/arrays"
-    csv_to_json_arrays(spark, data_dir).select(F.col("json").alias("value")) \
+    csv_to_json_packs(spark, data_dir).select(F.col("json").alias("value")) \
         .write.mode("overwrite").text(folder)
     return csv_json.explode_json_arrays(spark.read.text(folder))
 

@@ -8,6 +8,8 @@ partitioned by day and publish it as JSON messages.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,8 +170,14 @@ def backfill_order_fact(spark: SparkSession, data_dir: str, work_dir: str, fact_
     fact does not change.
     """
     fact = build_order_fact(spark, data_dir, work_dir, dimension_paths)
-    chosen = fact.where(F.col("dt").between(first_dt, last_dt))
+    fact.where(F.col("dt").between(first_dt, last_dt)).write.parquet(staged := f"{work_dir}/chosen-{uuid4().hex}")
+    chosen = spark.read.schema(fact.schema).parquet(staged)
     write_order_fact(chosen, fact_path, dynamic=True)
+    # Dynamic overwriting leaves days alone that have no rows now; they are overwritten with none.
+    day = F.col("dt").cast("string").alias("dt")
+    stored = spark.read.schema(fact.schema).parquet(fact_path).select(day).where(F.col("dt").between(first_dt, last_dt)).distinct()
+    for row in stored.join(chosen.select(day).distinct(), "dt", "left_anti").collect():
+        chosen.drop("dt").limit(0).write.mode("overwrite").parquet(f"{fact_path}/dt={row['dt']}")
 
 
 # --- reference statements ------------------------------------------------------

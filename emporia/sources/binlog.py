@@ -54,6 +54,11 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
+def single_json_value(text: Column) -> Column:
+    """True when the text is one JSON value with nothing after it."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1, F.lit(False))
+
+
 def parse_envelopes(messages: DataFrame, shop_tables: list[str] | None = None,
                     database: str = SHOP_DATABASE) -> DataFrame:
     """Add the parsed envelope and a ``reason`` (null when the message decodes).
@@ -68,7 +73,7 @@ def parse_envelopes(messages: DataFrame, shop_tables: list[str] | None = None,
     items = evaluate_once(
         env,
         _ok=F.col("value").isNotNull() & F.col("_env").isNotNull()
-        & F.col("_env._corrupt_record").isNull(),
+        & F.col("_env._corrupt_record").isNull() & single_json_value(F.col("value")),
         _old_text=F.col("_env.old"),
         database=F.col("_env.database"),
         table_name=F.col("_env.table"),

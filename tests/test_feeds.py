@@ -35,5 +35,5 @@ def test_packed_arrays_explode_back_to_the_rows(spark, odd):
                   events.json_array_explode(spark, odd).collect())
     want = Counter(_key(row) for row in _landed_rows("odd"))
     assert got == want
-    arrays = events.csv_to_json_arrays(spark, odd).collect()
+    arrays = events.csv_to_json_packs(spark, odd).collect()
     assert sum(r["rows"] for r in arrays) == sum(want.values())

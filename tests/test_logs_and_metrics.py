@@ -147,7 +147,7 @@ def test_json_feeds_round_trip(spark):
     objects = [json.loads(r["json"]) for r in rows_to_json_objects(raw).collect()]
     assert objects[0] == {"a": "1", "c": " ", "app": "x"}
     assert objects[1] == {"app": "x"}
-    arrays = rows_to_json_arrays(raw, "app", chunk_rows=1)
+    arrays = rows_to_json_arrays(raw, "app", pack_rows=1)
     assert arrays.where(F.col("app") == "x").count() == 2
     lines = arrays.select(F.col("json").alias("value"))
     back = sorted(json.dumps(json.loads(r["json"]), sort_keys=True)
@@ -162,8 +162,8 @@ def test_json_arrays_one_per_key_within_the_bound(spark):
         (F.col("id") % 3).cast("string").alias("app"), F.lit("same").alias("v")).repartition(7)
     arrays = rows_to_json_arrays(raw, "app").collect()
     assert sorted((r["app"], r["rows"]) for r in arrays) == [("0", 334), ("1", 333), ("2", 333)]
-    split = rows_to_json_arrays(raw, "app", chunk_rows=100).where(F.col("app") == "0").collect()
-    assert len({r["chunk"] for r in split}) == 4 and sum(r["rows"] for r in split) == 334
+    split = rows_to_json_arrays(raw, "app", pack_rows=100).where(F.col("app") == "0").collect()
+    assert len({r["pack"] for r in split}) == 4 and sum(r["rows"] for r in split) == 334
 
 
 def test_dictionary_from_a_text_file(spark, tmp_path):

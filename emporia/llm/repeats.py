@@ -34,7 +34,7 @@ from emporia.llm.tables import stage
 
 SEGMENT_BYTES = 2_000_000
 GRAM = 48
-SEGMENTS_PER_PART = 12
+SEGMENTS_PER_PART = 8
 SEGMENT = pa.schema([("segment", pa.int64()), ("ids", pa.binary()), ("ends", pa.binary()), ("size", pa.int64()), ("data", pa.binary())])
 LETTER = pa.schema([("part", pa.int32()), ("segment", pa.int64()), ("data", pa.binary())])
 RUN = np.dtype([("key", "<u8"), ("run", "<u8"), ("again", "u1"), ("inner", "u1")])

@@ -1,7 +1,7 @@
 """Web captures as WARC files, and a globally ordered index of them by external merging.
 
-Writing: each capture becomes a WARC/1.1 record in text files that Spark's own writer
-commits, so a lost task leaves no half-written archive.  Of captures with equal payloads
+Writing: each capture becomes a WARC/1.1 record in gzipped files that Spark's own writer
+commits, so a lost task leaves no half-written archive; offsets count unpacked bytes.  Of captures with equal payloads
 of at least ``REVISIT_BYTES`` bytes, the one with the largest id is stored in full and
 the others are revisit records that refer to it.
 
@@ -18,6 +18,7 @@ A capture without an id is left out, one without a time is dated 1970-01-01.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -65,7 +66,7 @@ def write_archives(captures: DataFrame, folder: str, key: str = "page_id", url:
         line("Content-Length: ", F.octet_length(body).cast("string")), F.lit("\r\n"), body)
     # A record ends with two line ends, which the writer sets after each row.
     (rows.select(F.coalesce(record, F.lit("")).alias("value")).write.option("lineSep", END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder))
 
 
 def url_key(url: str) -> str:
@@ -115,7 +116,7 @@ def index_runs(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
                 file = path.as_py()
-                yield _table(sorted(_entry(file, *r) for r in read_records(content.as_py())), ARROW_ENTRY)
+                yield _table(sorted(_entry(file, *r) for r in read_records(gzip.decompress(content.as_py()))), ARROW_ENTRY)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
     return files.mapInArrow(parse, ENTRY)

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from emporia.functions.cleanse import json_long
 from emporia.schemas import APP_COMMON_FIELDS
-from emporia.sources.binlog import evaluate_once, json_array, json_object, single_json_value
+from emporia.sources.binlog import (
+    evaluate_once,
+    json_array,
+    json_object,
+    object_elements,
+    object_field,
+    single_json_value,
+)
 
 RECORD_SCHEMA = (
     "common string, start string, page string, displays string, actions string, ts string, "
@@ -51,13 +58,14 @@ def parse_records(messages: DataFrame) -> DataFrame:
         raw,
         _ok=F.col("value").isNotNull() & F.col("_rec").isNotNull()
         & F.col("_rec._corrupt_record").isNull() & single_json_value(F.col("value")),
-        _common=json_object(F.col("_rec.common")),
+        _common=object_field(F.col("value"), "common", json_object(F.col("_rec.common"))),
         _start_text=F.col("_rec.start"),
-        _start=json_object(F.col("_rec.start")),
+        _start=object_field(F.col("value"), "start", json_object(F.col("_rec.start"))),
         _page_text=F.col("_rec.page"),
-        _page=json_object(F.col("_rec.page")),
+        _page=object_field(F.col("value"), "page", json_object(F.col("_rec.page"))),
         _displays_text=F.col("_rec.displays"),
-        _displays=F.transform(json_array(F.col("_rec.displays")), json_object),
+        _displays=object_elements(
+            F.col("value"), "displays", F.transform(json_array(F.col("_rec.displays")), json_object)),
         _actions=json_array(F.col("_rec.actions")),
         _ts_text=F.col("_rec.ts"),
     ).drop("_rec")
@@ -137,24 +145,14 @@ def nested_parts(parsed: DataFrame) -> DataFrame:
     """
     items = F.transform(F.filter(F.col("_displays"), lambda m: m.isNotNull()),
                         lambda m: m["item"])
+    # A page that is a plain text has lost its quotes in the parse.
+    page = F.try_variant_get(F.try_parse_json("value"), "$.page", "variant")
+    is_text = F.col("value").rlike(r'"page"\s*:\s*"') & (F.schema_of_variant(page) == "STRING")
     return parsed.where(F.col("_ok")).select(
         "msg_id",
         F.col("_common")["mid"].alias("mid"),
-        F.col("_page_text").alias("page_json"),
+        F.when(is_text, F.to_json(page)).otherwise(F.col("_page_text")).alias("page_json"),
         F.when(F.col("_displays").isNotNull(), F.size("_displays")).alias("display_count"),
         F.when(F.col("_displays_text").isNotNull(), items).alias("display_items"),
         F.when(F.col("_actions").isNotNull(), F.size("_actions")).alias("action_count"),
     )
-
-
-def split_rows(parsed: DataFrame) -> DataFrame:
-    """Start, display and page rows in one keyed layout (log_type, msg_id, pos)."""
-    start = start_rows(parsed).select(
-        F.lit("start").alias("log_type"), "msg_id", F.lit(0).alias("pos"), "ts", "mid", "uid",
-        F.lit(None).cast("string").alias("page_id"))
-    display = display_rows(parsed).select(
-        F.lit("display").alias("log_type"), "msg_id", "pos", "ts", "mid", "uid", "page_id")
-    page = page_rows(parsed).select(
-        F.lit("page").alias("log_type"), "msg_id", F.lit(0).alias("pos"), "ts", "mid", "uid",
-        "page_id")
-    return start.unionByName(display).unionByName(page)

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporia.sources.binlog import change_order, table_changes
+from emporia.sources.binlog import change_order
 
 
 @dataclass(frozen=True)
@@ -75,15 +75,6 @@ DIMENSIONS: dict[str, DimensionSpec] = {
 }
 
 
-def dimension_changes(messages: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Usable changes of the spec's table: ``msg_id, pos, ts, sql_type, id, <columns>``.
-
-    Redelivered messages count once; changes missing a required column are dropped.
-    """
-    changes = table_changes(messages, spec.table, ["id", *spec.columns])
-    return changes.where(required_present(spec))
-
-
 def required_present(spec: DimensionSpec):
     """True when the key and every required column of ``spec`` are non-null."""
     cond = F.col("id").isNotNull()
@@ -92,51 +83,42 @@ def required_present(spec: DimensionSpec):
     return cond
 
 
-def skipped_changes(messages: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Changes skipped for a null key or required column, with the missing columns."""
-    changes = table_changes(messages, spec.table, ["id", *spec.columns])
-    missing = F.array_compact(F.array(*[
-        F.when(F.col(c).isNull(), F.lit(c)) for c in ("id", *spec.required)
-    ]))
-    return (
-        changes.where(~required_present(spec))
-        .select(F.lit(spec.table).alias("table_name"), "msg_id", "pos", "ts", "sql_type", "id",
-                missing.alias("missing_columns"))
-    )
-
-
-def reduce_to_current(changes: DataFrame, spec: DimensionSpec, apply_deletes: bool = False,
-                      keep_order: bool = False) -> DataFrame:
+def reduce_to_current(changes: DataFrame, spec: DimensionSpec, apply_deletes: bool = False) -> DataFrame:
     """Current row per id from ordered change rows.
 
-    ``changes`` has ``id, ts, msg_id, pos, sql_type`` and the spec's columns.
-    With ``keep_order`` the result carries ``seq`` (the winning order) and,
-    for sticky columns, ``<col>_seq``, so that later merges stay idempotent.
-    """
+    ``changes`` has ``id, ts, msg_id, pos, sql_type`` and the spec's columns.    """
     order = change_order()
     plain = [c for c in spec.columns if c not in spec.sticky]
-    aggs = [F.max_by(F.struct("sql_type", *plain), order).alias("_last"),
-            F.max(order).alias("seq")]
+    aggs = [F.max_by(F.struct("sql_type", *plain), order).alias("_last")]
     for c in spec.sticky:
         sticky_order = F.when(F.col(c).isNotNull(), order)
         aggs.append(F.max_by(F.col(c), sticky_order).alias(c))
-        aggs.append(F.max(sticky_order).alias(f"{c}_seq"))
     current = changes.groupBy("id").agg(*aggs)
     if apply_deletes:
         current = current.where(F.col("_last.sql_type") != "DELETE")
     cols = [F.col("id")] + [
         (F.col(c) if c in spec.sticky else F.col(f"_last.{c}")).alias(c) for c in spec.columns
     ]
-    if keep_order:
-        cols += [F.col("_last.sql_type").alias("sql_type"), F.col("seq")]
-        cols += [F.col(f"{c}_seq") for c in spec.sticky]
     return current.select(*cols)
 
 
-def current_dimension(messages: DataFrame, spec: DimensionSpec,
-                      apply_deletes: bool = False) -> DataFrame:
-    """The dimension table ``id, <columns>`` as of all messages given."""
-    return reduce_to_current(dimension_changes(messages, spec), spec, apply_deletes)
+def deciding_changes(changes: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The changes that can still decide an id's current row.
+
+    ``changes`` also has ``text_hash``, the hash of the message text.  Kept
+    are an id's changes at its highest ``ts`` (for a sticky column also those
+    at the highest ``ts`` with a value), one per message text, at its first
+    arrival.  A message delivered again later is thereby known as a repeat,
+    and ``reduce_to_current`` of the kept changes equals that of all changes.
+    """
+    columns = ["sql_type", *spec.columns]
+    first = changes.groupBy("id", "ts", "text_hash", "pos").agg(
+        F.min("msg_id").alias("msg_id"), F.first(F.struct(*columns)).alias("_row")
+    ).select("id", "ts", "text_hash", "pos", "msg_id", "_row.*")
+    highest = [F.max("ts"), *[F.max(F.when(F.col(c).isNotNull(), F.col("ts"))) for c in spec.sticky]]
+    tops = changes.groupBy(F.col("id").alias("_id")).agg(F.array(*highest).alias("_times")).select(
+        "_id", F.explode(F.array_distinct("_times")).alias("_ts"))
+    return first.join(tops, F.expr("id = _id AND ts <=> _ts"), "left_semi")
 
 
 def as_attribute_rows(dim: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emporia.schemas import ORDER_FACT_COLUMNS
 
 # A dimension up to this many rows is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -28,7 +28,7 @@ def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 # A stored dimension up to this many bytes on disk is broadcast to every task.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def stored_broadcast(dim: DataFrame, stored_bytes: int,

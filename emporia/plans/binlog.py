@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,25 +51,24 @@ def archive_table(changes: DataFrame, table: str) -> DataFrame:
 def route_tables(changes: DataFrame, out_dir: str) -> DataFrame:
     """Write one stored table per database and table; return what was stored.
 
-    Returns ``table_name, changes, columns``.  The decoded rows are persisted
-    and counted per table (at most one row per registered table, so the
-    counts are small), then each table present is written with its own
-    column list.
+    Returns ``table_name, changes, columns``.  One pass writes the decoded
+    rows partitioned by table; each table with its own column list is then
+    built from its own partition.  The counts are at most one row per
+    registered table.
     """
     spark = changes.sparkSession
-    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        present = changes.groupBy("database", "table_name").count().collect()
-        stored, writes = [], []
-        for row in sorted(present, key=lambda r: (r["database"], r["table_name"])):
-            path = f"{out_dir}/{row['database']}/{row['table_name']}"
-            table = archive_table(changes.where(F.col("database") == row["database"]),
-                                  row["table_name"])
-            writes.append(lambda t=table, p=path: t.write.mode("overwrite").parquet(p))
-            stored.append((row["table_name"], row["count"], table.columns))
-        run_jobs(writes)
-    finally:
-        changes.unpersist()
+    routed = f"{out_dir}/_routed"
+    (changes.hint("rebalance", "database", "table_name").write.mode("overwrite")
+     .partitionBy("database", "table_name").parquet(routed))
+    decoded = spark.read.schema(changes.schema).parquet(routed)
+    stored, writes = [], []
+    for row in decoded.groupBy("database", "table_name").count().orderBy("database", "table_name").collect():
+        path = f"{out_dir}/{row['database']}/{row['table_name']}"
+        table = archive_table(decoded.where(F.col("database") == row["database"]),
+                              row["table_name"])
+        writes.append(lambda t=table, p=path: t.write.mode("overwrite").parquet(p))
+        stored.append((row["table_name"], row["count"], table.columns))
+    run_jobs(writes)
     return spark.createDataFrame(
         stored, "table_name string, changes bigint, columns array<string>")
 
@@ -159,7 +157,7 @@ def land_raw(messages: DataFrame, path: str) -> None:
     (
         messages.where(F.col("value").isNotNull())
         .select("value", "topic", utc_date(F.col("msg_time")).alias("day"))
-        .write.mode("overwrite").partitionBy("topic", "day").parquet(path)
+        .hint("rebalance", "topic", "day").write.mode("overwrite").partitionBy("topic", "day").parquet(path)
     )
 
 

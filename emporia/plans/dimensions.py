@@ -31,12 +31,10 @@ def _source_messages(spark: SparkSession, data_dir: str, spec: DimensionSpec) ->
     return landed.read_messages(spark, table_path(data_dir, source_of(spec)))
 
 
-def build_dimension(messages: DataFrame, spec: DimensionSpec, apply_deletes: bool = False,
-                    keep_order: bool = False) -> DataFrame:
+def build_dimension(messages: DataFrame, spec: DimensionSpec, apply_deletes: bool = False) -> DataFrame:
     """One dimension from landed change messages (redeliveries counted once)."""
     changes = flatten_row(tables_changes(messages, [spec.table]), ["id", *spec.columns])
-    return reduce_to_current(changes.where(required_present(spec)), spec, apply_deletes,
-                             keep_order)
+    return reduce_to_current(changes.where(required_present(spec)), spec, apply_deletes)
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +85,7 @@ def sync_dimensions(sources: dict[str, DataFrame], out_dir: str) -> dict[str, st
     ``sources`` maps a source name to its landed change messages and each
     dimension to the source that carries its table (see ``source_of``).  The
     decoded change rows of a source are persisted once and reduced per
-    dimension.  Snapshots are stored with their winning order (``seq``) so
-    later incremental merges stay idempotent.  Changes skipped for a missing
-    required column are logged to ``_skipped`` and undecodable messages to
+    dimension.  Changes skipped for a missing required column are logged to ``_skipped`` and undecodable messages to
     ``_rejects``.  Returns the snapshot paths.
     """
     paths: dict[str, str] = {}
@@ -106,8 +102,7 @@ def sync_dimensions(sources: dict[str, DataFrame], out_dir: str) -> dict[str, st
             for spec in specs:
                 flat = flatten_row(changes.where(F.col("table_name") == spec.table),
                                    ["id", *spec.columns])
-                current = reduce_to_current(flat.where(required_present(spec)), spec,
-                                            keep_order=True)
+                current = reduce_to_current(flat.where(required_present(spec)), spec)
                 path = f"{out_dir}/{spec.name}"
                 writes.append(lambda df=current, p=path: df.write.mode("overwrite").parquet(p))
                 paths[spec.name] = path

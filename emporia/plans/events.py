@@ -72,10 +72,16 @@ def write_routed(events: DataFrame, out_dir: str) -> str:
     return path
 
 
+def read_routed(spark: SparkSession, path: str) -> DataFrame:
+    """The stored logs of all routes; no rows if none were written."""
+    schema = ", ".join(f"{c} {'bigint' if c == 'event_time' else 'string'}" for c in ["route", *EVENT_FACT_COLUMNS])
+    return spark.read.schema(schema).parquet(path).select("route", *EVENT_FACT_COLUMNS)
+
+
 def event_log_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole tracking-event job; returns every stored row with its route."""
     path = write_routed(routed_events(spark, data_dir), run_dir(spark, "event_log_route"))
-    return spark.read.parquet(path).select("route", *EVENT_FACT_COLUMNS)
+    return read_routed(spark, path)
 
 
 def url_params_explode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +106,26 @@ def csv_to_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_json.rows_to_json_objects(rows)
 
 
+def route_json_events(messages: DataFrame, dictionary_lines: DataFrame, out_dir: str) -> DataFrame:
+    """Split raw JSON event messages (``value``) into the three logs under ``out_dir``.
+
+    Messages that are no JSON object are stored unchanged under ``rejects``.
+    """
+    parsed = csv_json.parse_json_events(messages.select("value"), ACTION_LOG_COLUMNS)
+    parsed.where(~F.col("accepted")).select("value").write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    events = parsed.where("accepted").drop("value", "accepted")
+    path = write_routed(with_route(event_fact(events, dictionary_lines)), out_dir)
+    return read_routed(messages.sparkSession, path)
+
+
+def json_event_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracking-event job fed from the raw event topic instead of the flat table."""
+    work = run_dir(spark, "json_event_route")
+    csv_to_json_events(spark, data_dir).select(F.col("json").alias("value")).write.parquet(f"{work}/topic")
+    messages = spark.read.schema("value string").parquet(f"{work}/topic")
+    return route_json_events(messages, landed.dictionary_lines(spark, data_dir), work)
+
+
 def csv_to_json_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported tracking rows packed into JSON arrays per app.
 

@@ -71,9 +71,9 @@ def build_order_fact(spark: SparkSession, data_dir: str, work_dir: str,
 
 def write_order_fact(fact: DataFrame, path: str, dynamic: bool = False) -> None:
     """Store the fact partitioned by ``dt``; ``dynamic`` replaces only the days present."""
-    # No shuffle on dt: a busy day would land in one task.  Each task writes
-    # its own rows of every day it holds.
-    writer = fact.write.partitionBy("dt")
+    # Rebalanced by day: adaptive execution splits a busy day over several
+    # tasks and merges small ones, so that a day gets few files.
+    writer = fact.hint("rebalance", "dt").write.partitionBy("dt")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)

@@ -78,10 +78,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of a landed table inside a warehouse data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -41,6 +41,36 @@ def json_array(text: Column) -> Column:
     return F.from_json(text, "array<string>")
 
 
+# A JSON text value whose content starts like an object or array.
+ENCODED_JSON = r'"\s*(\\[nrt]\s*)*[\[{]'
+
+
+def _json_type(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value), F.lit(""))
+
+
+def object_field(message: Column, field: str, content: Column) -> Column:
+    """``content``, read from ``field`` of a JSON message, or null if the field is no object.
+
+    ``from_json`` reads a text holding JSON like the JSON itself.  Only a
+    message with such a text is parsed again, as a variant, which tells them apart.
+    """
+    parsed = F.try_parse_json(message)
+    is_object = _json_type(F.try_variant_get(parsed, f"$.{field}", "variant")).startswith("OBJECT")
+    return F.when(message.rlike(ENCODED_JSON) & parsed.isNotNull() & ~is_object, F.lit(None)).otherwise(content)
+
+
+def object_elements(message: Column, field: str, elements: Column) -> Column:
+    """``elements``, read from array ``field`` of a JSON message, null where one is no object.
+
+    Null as a whole if the field is a text holding an array (see ``object_field``).
+    """
+    parsed = F.try_parse_json(message)
+    typed = F.try_variant_get(parsed, f"$.{field}", "array<variant>")
+    strict = F.zip_with(elements, typed, lambda m, v: F.when(_json_type(v).startswith("OBJECT"), m))
+    return F.when(message.rlike(ENCODED_JSON) & parsed.isNotNull(), strict).otherwise(elements)
+
+
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add ``columns``, each evaluated exactly once per row.
 
@@ -79,8 +109,10 @@ def parse_envelopes(messages: DataFrame, shop_tables: list[str] | None = None,
         table_name=F.col("_env.table"),
         sql_type=F.col("_env.type"),
         ts=F.col("_env.ts").try_cast("bigint"),
-        data_rows=F.transform(json_array(F.col("_env.data")), json_object),
-        old_rows=F.transform(json_array(F.col("_env.old")), json_object),
+        data_rows=object_elements(
+            F.col("value"), "data", F.transform(json_array(F.col("_env.data")), json_object)),
+        old_rows=object_elements(
+            F.col("value"), "old", F.transform(json_array(F.col("_env.old")), json_object)),
     ).drop("_env")
     objects_only = F.forall(F.col("data_rows"), lambda m: m.isNotNull())
     reason = (
@@ -171,29 +203,35 @@ def routed_to(messages: DataFrame, tables: list[str], types: list[str] | None =
 
 
 def tables_changes(messages: DataFrame, tables: list[str], types: list[str] | None = None,
-                   dedupe: bool = True) -> DataFrame:
+                   dedupe: bool = True, text_hash: bool = False) -> DataFrame:
     """Change rows of some shop tables: ``msg_id, pos, ts, sql_type, table_name, row, old``.
 
+    With ``text_hash`` also that column, the SHA-256 of the message text, by
+    which later deliveries of the same message are known.
+
     Messages of other tables are dropped first.  With ``dedupe`` a message
     delivered more than once counts once, at its smallest msg_id.
     """
     messages = routed_to(messages.select("msg_id", "value"), tables, types)
     if dedupe:
         messages = first_deliveries(messages)
+    extra = ["text_hash"] if text_hash else []
+    if text_hash:
+        messages = messages.withColumn("text_hash", F.sha2("value", 256))
     env = valid_envelopes(messages).where(F.col("table_name").isin(tables))
     if types:
         env = env.where(F.col("sql_type").isin(types))
     # A change is ordered by (ts, msg_id, pos); one without a landing position
     # cannot be placed.  Requiring it also keeps every consumer of this frame
     # on the same plan, so jobs reading several tables share one decode stage.
-    rows = explode_changes(env).where(F.col("msg_id").isNotNull())
-    return rows.select("msg_id", "pos", "ts", "sql_type", "table_name", "row", "old")
+    rows = explode_changes(env, extra).where(F.col("msg_id").isNotNull())
+    return rows.select("msg_id", "pos", "ts", "sql_type", "table_name", "row", "old", *extra)
 
 
-def flatten_row(changes: DataFrame, columns: list[str]) -> DataFrame:
+def flatten_row(changes: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Promote the listed keys of ``row`` to text columns (missing keys are null)."""
     return changes.select(
-        "msg_id", "pos", "ts", "sql_type",
+        "msg_id", "pos", "ts", "sql_type", *keep,
         *[F.col("row")[c].alias(c) for c in columns],
     )
 

@@ -5,8 +5,12 @@ The change rows are random and made up for the test.
 
 import random
 
+from pyspark.sql import functions as F
+
 from emporia.operators.dimensions import DIMENSIONS, reduce_to_current
-from emporia.streaming.jobs import merge_dimension
+from emporia.session import run_dir
+from emporia.streaming.jobs import merge_dimension, read_dimension, upsert_dimensions
+from tests.builders import envelope, messages
 
 SPEC = DIMENSIONS["dim_trademark"]
 
@@ -61,7 +65,15 @@ def test_incremental_merge_matches_model_in_any_batch_order(spark):
     batches = [rows[:100], rows[100:200], rows[200:]]
     current = None
     for batch in batches + [batches[0]]:   # the last one replays the first batch
-        reduced = reduce_to_current(_usable(spark.createDataFrame(batch, SCHEMA)), SPEC,
-                                    keep_order=True)
-        current = merge_dimension(current, reduced, SPEC).cache()
-    assert _as_dict(current) == _model(rows)
+        changes = spark.createDataFrame(batch, SCHEMA).withColumn("text_hash", F.sha2(F.to_json(F.struct("*")), 256))
+        current = merge_dimension(current, _usable(changes), SPEC).cache()
+    assert _as_dict(reduce_to_current(current, SPEC)) == _model(rows)
+
+
+def test_message_delivered_again_in_a_later_batch_is_no_new_change(spark):
+    first, second = (envelope("base_trademark", [{"id": "1", "tm_name": name, "logo_url": name}]) for name in "AB")
+    delivered = messages(spark, [first, second, first])
+    out = run_dir(spark, "redelivery_test")
+    for batch_id in range(3):
+        upsert_dimensions(delivered.where(F.col("msg_id") == batch_id), batch_id, out, [SPEC])
+    assert _as_dict(read_dimension(spark, out, SPEC)) == {"1": ("B", "B")}

@@ -143,3 +143,17 @@ def test_spread_only_touches_inputs_with_few_splits(spark):
     many = spark.range(1000).repartition(cores * 2)
     assert spread(few).rdd.getNumPartitions() == cores
     assert spread(many) is many
+
+
+def test_json_events_give_the_same_routes_as_the_flat_log(spark, sf0001):
+    from emporia.plans import events
+
+    counts = lambda df: {(r["route"], r["event_time"]): r["count"] for r in df.groupBy("route", "event_time").count().collect()}
+    assert counts(events.json_event_route(spark, sf0001)) == counts(events.event_log_route(spark, sf0001))
+
+
+def test_order_fact_gets_few_files_a_day(spark):
+    path = f"{run_dir(spark, 'few_files_test')}/fact"
+    fact = spark.range(0, 4000, 1, 16).selectExpr("id", "concat('2026030', id % 4) AS dt")
+    orders.write_order_fact(fact, path)
+    assert len(_files(local_path(path))) <= 8

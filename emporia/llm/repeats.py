@@ -10,11 +10,15 @@ neighbouring starts mostly share one; such a run of starts is handled as a whole
    to its key's task, which puts all suffixes in order.  In suffix order, a start has an
    earlier match of at least ``length`` bytes exactly when a smaller position stands before
    or after it within the stretch that agrees on so many bytes: its longest previous factor.
-3. Segments mark the bytes to remove and cut them out.
+3. A passage that very many documents share has a different run in nearly each of them, as
+   the runs at its edges hold text of the document.  A key with more than ``CROWD`` different
+   runs is crowded: its starts are matched one by one, by 128-bit hashes of their long
+   strings.  These are dealt out by hash, and a segment sends each once.
+4. Segments mark the bytes to remove and cut them out.
 
 With ``keep_first`` the first copy in reading order stays and later ones go; without it
-all copies go.  A segment sends each run once however often it holds it, so neither many
-copies of a text nor a passage that most documents share fills a task.
+all copies go.  A segment sends each run or string once however often it holds it, so neither
+many copies of a text nor a passage that most documents share fills a task.
 
 Null texts are empty; texts shorter than ``length`` are kept whole.  Each row of the
 documents gives one row, also where ids repeat.
@@ -35,15 +39,20 @@ from emporia.llm.tables import stage
 SEGMENT_BYTES = 2_000_000
 GRAM = 48
 SEGMENTS_PER_PART = 8
+CROWD = 256
 SEGMENT = pa.schema([("segment", pa.int64()), ("ids", pa.binary()), ("ends", pa.binary()), ("size", pa.int64()), ("data", pa.binary())])
 LETTER = pa.schema([("part", pa.int32()), ("segment", pa.int64()), ("data", pa.binary())])
 RUN = np.dtype([("key", "<u8"), ("run", "<u8"), ("again", "u1"), ("inner", "u1")])
 VERDICT = np.dtype([("run", "<u8"), ("repeated", "u1"), ("first", "u1"), ("send", "u1")])
 PIECE = np.dtype([("run", "<u8"), ("start", "<u4"), ("bytes", "<u4"), ("repeated", "u1")])
 STRETCH = np.dtype([("run", "<u8"), ("start", "<u4"), ("starts", "<u4")])
+START = np.dtype([("hash", "<u8"), ("check", "<u8"), ("start", "<u4"), ("again", "u1")])
+FOUND = np.dtype([("start", "<u4"), ("first", "u1")])
+VERDICTS, STRETCHES, CROWDED, STARTS = range(4)  # what a letter to a segment holds
 
 _random = np.random.default_rng(17)
 BYTE_VALUES = _random.integers(1, 2**63, 256, np.uint64)
+CHECK_VALUES = _random.integers(1, 2**63, 256, np.uint64)
 STEP = 0x9E3779B97F4A7C15
 BACK = pow(STEP, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
@@ -113,6 +122,28 @@ def runs_of(raw: np.ndarray, ends: np.ndarray, length: int, inner: bool = False)
     return *out, np.add.reduceat(same, at, dtype=np.int64) > 1
 
 
+def single_starts(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every start in the given runs, the first start of an equal string, and one ``START`` per different string."""
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, START)
+    at = np.cumsum(sizes) - sizes
+    position = np.arange(sizes.sum()) + np.repeat(starts - at, sizes)
+    back, hashes = _power(BACK, len(raw))[position], []
+    for values in (BYTE_VALUES, CHECK_VALUES):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[raw] * _power(STEP, len(raw)))])
+        own = (sums[position + length] - sums[position]) * back
+        own ^= own >> np.uint64(29)
+        own *= np.uint64(STEP)
+        hashes.append(own ^ (own >> np.uint64(32)))
+    order = np.lexsort((position, hashes[1], hashes[0]))
+    position, own, check = position[order], hashes[0][order], hashes[1][order]
+    head = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (check[1:] != check[:-1])]))
+    copies = np.diff(np.append(head, len(position)))
+    rows = np.zeros(len(head), START)
+    rows["hash"], rows["check"], rows["start"], rows["again"] = own[head], check[head], position[head], copies > 1
+    return position, np.repeat(position[head], copies), rows
+
+
 def _unpack(segment: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     raw = np.frombuffer(expand(segment["data"], segment["size"]), np.uint8)
     return np.frombuffer(segment["ids"], "<i8"), np.frombuffer(segment["ends"], "<i8"), raw
@@ -203,11 +234,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
                 rows["key"], rows["run"] = pairs["key"][head], pairs["run"][head]
                 rows["again"] = np.diff(np.append(head, len(pairs))) > 1
                 rows["inner"] = inner[head]
+                if len(rows):  # more runs than make a key crowded say nothing new
+                    first = np.flatnonzero(np.concatenate([[True], rows["key"][1:] != rows["key"][:-1]]))
+                    rows = rows[np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows)))) <= CROWD]
                 sent = [(p, r.tobytes()) for p, r in _split((rows["key"] % np.uint64(parts)).astype(np.int32), rows)]
                 yield from _letters([p for p, _ in sent], [segment["segment"]] * len(sent), [d for _, d in sent]).to_batches()
 
     def compare(letters: pa.Table) -> pa.Table:
-        """Tell each segment which of its runs are repeated, and who sends one for closer comparison."""
+        """Tell each segment which of its runs are repeated, who sends one for closer comparison, and which keys are crowded."""
         data, segments_ = letters["data"].to_pylist(), letters["segment"].to_numpy()
         rows = np.frombuffer(b"".join(data), RUN)
         sender = np.repeat(segments_, [len(d) // RUN.itemsize for d in data])
@@ -216,18 +250,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
         new_key = np.concatenate([[True], rows["key"][1:] != rows["key"][:-1]])
         new_run = new_key | np.concatenate([[True], rows["run"][1:] != rows["run"][:-1]])
         run, of_key = np.cumsum(new_run) - 1, np.cumsum(new_key) - 1
-        many = (np.bincount(of_key[new_run])[of_key] > 1) | (rows["inner"] > 0)
+        different = np.bincount(of_key[new_run])[of_key]
+        many, crowded = (different > 1) | (rows["inner"] > 0), different > CROWD
         verdict = np.zeros(len(rows), VERDICT)
         verdict["run"], verdict["first"] = rows["run"], new_run
         verdict["repeated"] = (np.bincount(run) + np.maximum.reduceat(rows["again"], np.flatnonzero(new_run)) > 1)[run]
         verdict["send"] = many & new_run
-        told = (verdict["repeated"] > 0) | many
-        sent = list(_split(sender[told], verdict[told]))
-        return _letters([0] * len(sent), [s for s, _ in sent], [v.tobytes() for _, v in sent])
+        told = ((verdict["repeated"] > 0) | many) & ~crowded
+        sent = [(VERDICTS, s, v.tobytes()) for s, v in _split(sender[told], verdict[told])]
+        sent += [(CROWDED, s, np.unique(k).tobytes()) for s, k in _split(sender[crowded], rows["key"][crowded])]
+        return _letters(*map(list, zip(*sent))) if sent else _letters([], [], [])
 
-    def verdicts_for(letters: pa.Table, kind: int, dtype: np.dtype) -> np.ndarray:
+    def told_to(letters: pa.Table, kind: int, dtype: np.dtype | str) -> np.ndarray:
         data = [d for p, d in zip(letters["part"].to_pylist(), letters["data"].to_pylist()) if p == kind]
-        rows = np.frombuffer(b"".join(data), dtype)
+        return np.frombuffer(b"".join(data), dtype)
+
+    def verdicts_for(letters: pa.Table, kind: int, dtype: np.dtype) -> np.ndarray:
+        rows = told_to(letters, kind, dtype)
         return rows[np.argsort(rows["run"], kind="stable")]
 
     def look_up(rows: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -242,12 +281,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
         return out
 
     def send(segment: pa.Table, letters: pa.Table) -> pa.Table:
-        """One copy of each run that shares its key with other runs."""
+        """One copy of each run that shares its key with other runs; of crowded keys, the hashes of single starts."""
         sent = []
         for row in segment.to_pylist():
             _, ends, raw = _unpack(row)
             starts, sizes, keys, own = runs_of(raw, ends, length)
-            rows = verdicts_for(letters, 0, VERDICT)
+            rows = verdicts_for(letters, VERDICTS, VERDICT)
             at, known = look_up(rows, own)
             picked = np.flatnonzero(known & first_here(own))
             picked = picked[rows["send"][at[picked]] > 0] if len(rows) else picked
@@ -258,10 +297,31 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
                 body = b"".join(raw[s:s + n].tobytes() for s, n in zip(starts[some].tolist(), pieces["bytes"].tolist()))
                 head = np.array([len(some), len(body)], "<i8").tobytes()
                 sent.append((part, row["segment"], head + pieces.tobytes() + squeeze(body)))
+            crowded = np.isin(keys, told_to(letters, CROWDED, "<u8"))
+            _, _, single = single_starts(raw, starts[crowded], sizes[crowded], length)
+            for part, some in _split((single["hash"] % np.uint64(parts)).astype(np.int32), single):
+                sent.append((parts + part, row["segment"], some.tobytes()))
         return _letters(*map(list, zip(*sent))) if sent else _letters([], [], [])
 
+    def match_single(letters: pa.Table) -> pa.Table:
+        """Report the strings of crowded keys that occur again, and to whom the first belongs."""
+        data = letters["data"].to_pylist()
+        rows = np.frombuffer(b"".join(data), START)
+        sender = np.repeat(letters["segment"].to_numpy(), [len(d) // START.itemsize for d in data])
+        order = np.lexsort((sender, rows["check"], rows["hash"]))
+        rows, sender = rows[order], sender[order]
+        first = np.concatenate([[True], (rows["hash"][1:] != rows["hash"][:-1]) | (rows["check"][1:] != rows["check"][:-1])])
+        alone = first & np.append(first[1:], True)
+        told = (rows["again"] > 0) | ~(first if keep_first else alone)
+        found = np.zeros(len(rows), FOUND)
+        found["start"], found["first"] = rows["start"], first
+        sent = list(_split(sender[told], found[told]))
+        return _letters([STARTS] * len(sent), [s for s, _ in sent], [f.tobytes() for _, f in sent])
+
     def match(letters: pa.Table) -> pa.Table:
         """Put the suffixes of all runs sent here in order and report the starts that match."""
+        if letters["part"][0].as_py() >= parts:
+            return match_single(letters)
         order = np.argsort(letters["segment"].to_numpy(), kind="stable")
         data, sender = letters["data"].to_pylist(), letters["segment"].to_numpy()[order]
         pieces, bodies = [], []
@@ -286,14 +346,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
         stretches["run"], stretches["start"] = pieces["run"][piece[head]], offset[head]
         stretches["starts"] = np.add.reduceat(found, head) if len(head) else 0
         sent = list(_split(of[piece[head]], stretches))
-        return _letters([1] * len(sent), [s for s, _ in sent], [v.tobytes() for _, v in sent])
+        return _letters([STRETCHES] * len(sent), [s for s, _ in sent], [v.tobytes() for _, v in sent])
 
     def cut(segment: pa.Table, letters: pa.Table) -> pa.Table:
         out = {"doc_id": [], "n_bytes": [], "removed": [], "kept": []}
         for row in segment.to_pylist():
             ids, ends, raw = _unpack(row)
-            starts, sizes, _, own = runs_of(raw, ends, length)
-            rows = verdicts_for(letters, 0, VERDICT)
+            starts, sizes, keys, own = runs_of(raw, ends, length)
+            rows = verdicts_for(letters, VERDICTS, VERDICT)
             at, known = look_up(rows, own)
             first = first_here(own)
             whole = known & (rows["repeated"][at] > 0) if len(rows) else known
@@ -302,13 +362,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
             marks = np.zeros(len(raw) + 1, np.int32)
             np.add.at(marks, starts[whole], 1)
             np.add.at(marks, starts[whole] + sizes[whole] + length - 1, -1)
-            stretches = verdicts_for(letters, 1, STRETCH)
+            stretches = verdicts_for(letters, STRETCHES, STRETCH)
             here = np.flatnonzero(first)
             here = here[np.argsort(own[here])]
             if len(stretches):
                 begin = starts[here[np.searchsorted(own[here], stretches["run"])]] + stretches["start"]
                 np.add.at(marks, begin, 1)
                 np.add.at(marks, begin + stretches["starts"] + length - 1, -1)
+            found = np.sort(told_to(letters, STARTS, FOUND), order="start")
+            if len(found):
+                crowded = np.isin(keys, told_to(letters, CROWDED, "<u8"))
+                position, origin, _ = single_starts(raw, starts[crowded], sizes[crowded], length)
+                at = np.minimum(np.searchsorted(found["start"], origin), len(found) - 1)
+                again = found["start"][at] == origin
+                if keep_first:
+                    again &= (position != origin) | (found["first"][at] == 0)
+                np.add.at(marks, position[again], 1)
+                np.add.at(marks, position[again] + length, -1)
             gone = np.cumsum(marks[:-1]) > 0
             for doc, begin, end in zip(ids.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
                 mine = gone[begin:end]

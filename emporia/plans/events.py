@@ -15,7 +15,7 @@ from emporia.functions.cleanse import integer_text, keep_any_non_empty
 from emporia.functions.times import flexible_text_to_timestamp
 from emporia.operators.event_log import event_fact, load_dictionary, with_route
 from emporia.operators.url_params import url_parameters
-from emporia.schemas import ACTION_LOG_COLUMNS, EVENT_FACT_COLUMNS
+from emporia.schemas import ACTION_LOG_COLUMNS, EVENT_FACT_COLUMNS, PRESET_COLUMNS
 from emporia.session import run_dir, table_path
 from emporia.sinks import files
 from emporia.sinks.topics import publish_json, read_json_topic
@@ -109,9 +109,10 @@ def csv_to_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_json_events(messages: DataFrame, dictionary_lines: DataFrame, out_dir: str) -> DataFrame:
     """Split raw JSON event messages (``value``) into the three logs under ``out_dir``.
 
-    Messages that are no JSON object are stored unchanged under ``rejects``.
+    Messages that are no JSON object, or hold an object or array in place of a
+    text, are stored unchanged under ``rejects``.
     """
-    parsed = csv_json.parse_json_events(messages.select("value"), ACTION_LOG_COLUMNS)
+    parsed = csv_json.parse_json_events(messages.select("value"), ACTION_LOG_COLUMNS, presets=PRESET_COLUMNS)
     parsed.where(~F.col("accepted")).select("value").write.mode("overwrite").parquet(f"{out_dir}/rejects")
     events = parsed.where("accepted").drop("value", "accepted")
     path = write_routed(with_route(event_fact(events, dictionary_lines)), out_dir)
@@ -120,10 +121,8 @@ def route_json_events(messages: DataFrame, dictionary_lines: DataFrame, out_dir:
 
 def json_event_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking-event job fed from the raw event topic instead of the flat table."""
-    work = run_dir(spark, "json_event_route")
-    csv_to_json_events(spark, data_dir).select(F.col("json").alias("value")).write.parquet(f"{work}/topic")
-    messages = spark.read.schema("value string").parquet(f"{work}/topic")
-    return route_json_events(messages, landed.dictionary_lines(spark, data_dir), work)
+    return route_json_events(landed.event_messages(spark, data_dir), landed.dictionary_lines(spark, data_dir),
+                             run_dir(spark, "json_event_route"))
 
 
 def csv_to_json_packs(spark: SparkSession, data_dir: str) -> DataFrame:

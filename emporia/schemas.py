@@ -86,6 +86,9 @@ ACTION_LOG_COLUMNS = [
     "utm_medium", "utm_source", "utm_term", "url", "referrer", "scene",
 ]
 
+# The tracking tool's own fields; in its messages their names have a leading "$".
+PRESET_COLUMNS = ACTION_LOG_COLUMNS[ACTION_LOG_COLUMNS.index("lib"):]
+
 ACTION_LOG_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ACTION_LOG_COLUMNS])
 
 # The normalised event fact shared by the action, exposure and page-view logs.

@@ -62,6 +62,10 @@ def app_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_messages(spark, table_path(data_dir, "app_log_raw"))
 
 
+def event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_messages(spark, table_path(data_dir, "event_log_raw"))
+
+
 def action_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_action_log(spark, table_path(data_dir, "user_action_log"))
 

@@ -1,6 +1,8 @@
 """Physical plan checks and stored-table behaviour of the jobs."""
 
+import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from emporia.plans import binlog, dimensions, events, metrics, orders
 from emporia.session import local_path, run_dir
 from emporia.sinks.keyed import KeyedTable
+from emporia.sources import landed
 
 JOBS = [
     binlog.binlog_decode, binlog.binlog_column_changes, dimensions.dim_user,
@@ -149,7 +152,31 @@ def test_json_events_give_the_same_routes_as_the_flat_log(spark, sf0001):
     from emporia.plans import events
 
     counts = lambda df: {(r["route"], r["event_time"]): r["count"] for r in df.groupBy("route", "event_time").count().collect()}
-    assert counts(events.json_event_route(spark, sf0001)) == counts(events.event_log_route(spark, sf0001))
+    feed = events.csv_to_json_events(spark, sf0001).select(F.col("json").alias("value"))
+    routed = events.route_json_events(feed, landed.dictionary_lines(spark, sf0001), run_dir(spark, "json_feed_test"))
+    assert counts(routed) == counts(events.event_log_route(spark, sf0001))
+
+
+def test_every_landed_event_message_is_routed_or_rejected(spark, sf0001, monkeypatch):
+    from emporia.plans import events
+
+    folder = run_dir(spark, "json_topic_test")
+    monkeypatch.setattr(events, "run_dir", lambda *_: folder)
+    texts = [r["value"] for r in landed.event_messages(spark, sf0001).collect()]
+    good, libs = 0, []
+    for text in texts:
+        try:
+            event = json.loads(text or "")
+        except ValueError:
+            continue
+        if isinstance(event, dict) and not any(isinstance(v, (dict, list)) for v in event.values()):
+            good += 1
+            lib = event.get("$lib")
+            libs.append(event.get("lib") if lib is None else lib)
+    rows = events.json_event_route(spark, sf0001).collect()
+    rejects = spark.read.parquet(f"{folder}/rejects").count()
+    assert len(rows) == good and rejects == len(texts) - good > 0
+    assert Counter(r["lib"] for r in rows) == Counter(lib or None for lib in libs)
 
 
 def test_order_fact_gets_few_files_a_day(spark):

@@ -3,7 +3,7 @@
 import json
 
 from emporia.operators.app_log import display_rows, nested_parts, parse_records, rejected_records
-from emporia.schemas import ACTION_LOG_COLUMNS
+from emporia.schemas import ACTION_LOG_COLUMNS, PRESET_COLUMNS
 from emporia.sources.binlog import reject_envelopes
 from emporia.sources.csv_json import parse_json_events
 from tests.builders import envelope, messages
@@ -33,3 +33,13 @@ def test_json_events_keep_bad_messages_apart(spark):
     rows = parse_json_events(messages(spark, values), ACTION_LOG_COLUMNS).orderBy("msg_id").collect()
     assert [r["accepted"] for r in rows] == [True, False, False, False, False, True]
     assert (rows[0]["event"], rows[0]["user_id"], rows[4]["event"]) == ("e", None, None)
+
+
+def test_json_events_read_presets_and_tell_texts_from_objects(spark):
+    values = [{"$lib": "js", "lib": "x"}, {"$lib": None, "lib": "x"}, {"lib": "x", "user_id": 8, "is_vip": False},
+              {"page_title": {"text": "Home"}}, {"$os": ["a"]}, {"page_title": '{"text": "Home"}'}, {"other": [1], "page_title": "[new]"}]
+    parsed = parse_json_events(messages(spark, [json.dumps(v) for v in values]), ACTION_LOG_COLUMNS, presets=PRESET_COLUMNS)
+    rows = parsed.orderBy("msg_id").collect()
+    assert [r["accepted"] for r in rows] == [True, True, True, False, False, True, True]
+    assert [r["lib"] for r in rows[:3]] == ["js", "x", "x"] and (rows[2]["user_id"], rows[2]["is_vip"]) == ("8", "false")
+    assert [r["page_title"] for r in rows[3:]] == [None, None, '{"text": "Home"}', "[new]"]

@@ -8,6 +8,10 @@ texts (``TRAINING_TEXTS``).  Only the text decides a prediction.
 A text that is null or holds no letter is ``und`` with score 0.  Whole texts are read,
 whatever their length; words are remembered up to ``CACHED_WORDS`` per task.
 With no labelled row at all every text is ``und``.
+
+The network knows only its own languages and names one for any text.  ``calibrate`` lets it
+tell the others: a text is then ``und`` too if its words are much less certain to be of the
+named language than those of labelled texts that the training didn't read.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from emporia.llm.tables import share_filter
@@ -40,6 +44,7 @@ class ByteNetwork:
     def __init__(self, languages: list[str], hidden: int = HIDDEN, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.languages, self.hidden = languages, hidden
+        self.seen, self.least = np.zeros(256, bool), 0.0
         scale = 1 / np.sqrt(hidden)
         self.weights = {"out": np.zeros((2 * hidden, len(languages)), np.float32), "bias": np.zeros(len(languages), np.float32)}
         for way in "fb":
@@ -107,6 +112,7 @@ class ByteNetwork:
     def train(self, pieces: list[bytes], target: np.ndarray, batches: int = 350, size: int = 384, seed: int = 7) -> None:
         """Adam over random batches of labelled pieces."""
         rng = np.random.default_rng(seed)
+        self.seen[np.unique(np.frombuffer(b"".join(pieces), np.uint8))] = True
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for n in range(1, batches + 1):
@@ -134,30 +140,36 @@ def cut(word: str) -> list[bytes]:
     return [raw[i:i + PIECE] for i in range(0, len(raw), PIECE)]
 
 
-def train_network(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = TRAINING_TEXTS) -> ByteNetwork:
-    """Train on about ``texts`` labelled rows, shared evenly among the languages.
+def sample_texts(labelled: DataFrame, text: str, lang: str, texts: int) -> tuple[list[str], Iterator[Row]]:
+    """The languages, and about ``texts`` labelled rows shared evenly among them.
 
-    The languages and the sample pass through the driver; both are bounded, the
-    sample by ``texts``.  Rows with a null text or language are left out.
+    Both pass through the driver and are bounded, the sample by ``texts``.  Rows with a
+    null text or language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    network = ByteNetwork(sorted(counts))
     if not counts:
-        return network
+        return [], iter(())
     each = -(-texts // len(counts))
     keep = F.lit(False)
     for name, n in counts.items():
         keep = keep | ((F.col("lang") == name) & share_filter(F.col("text"), each, n))
+    return sorted(counts), rows.where(keep).toLocalIterator()
+
+
+def train_network(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = TRAINING_TEXTS) -> ByteNetwork:
+    """Train on about ``texts`` labelled rows, shared evenly among the languages."""
+    languages, rows = sample_texts(labelled, text, lang, texts)
+    network = ByteNetwork(languages)
     pieces, target = [], []
-    at = {name: i for i, name in enumerate(network.languages)}
-    for r in rows.where(keep).toLocalIterator():
+    at = {name: i for i, name in enumerate(languages)}
+    for r in rows:
         own = [p for w in r["text"].split() for p in cut(w)]
         pieces.append(own)
         target.append(at[r["lang"]])
     # every language weighs the same, however long its texts are
     rng = np.random.default_rng(3)
-    by = [[p for own, k in zip(pieces, target) if k == i for p in own] for i in range(len(counts))]
+    by = [[p for own, k in zip(pieces, target) if k == i for p in own] for i in range(len(languages))]
     most = 30_000
     flat = [(b[j], i) for i, b in enumerate(by) if b for j in rng.integers(0, len(b), most)]
     if flat:
@@ -165,12 +177,25 @@ def train_network(labelled: DataFrame, text: str = "text", lang: str = "lang", t
     return network
 
 
+def calibrate(network: ByteNetwork, held_out: DataFrame, text: str = "text", lang: str = "lang", texts: int = TRAINING_TEXTS) -> None:
+    """Set how certain a text's words must be, from labelled rows that the training didn't read.
+
+    The bound lies halfway between a blind guess and what 99 in 100 of these texts reach.
+    """
+    reader = Reader(network)
+    reached = [c for r in sample_texts(held_out, text, lang, texts)[1] if (c := reader.certainty(r["text"])) is not None]
+    if reached:
+        guess = 1 / len(network.languages) if len(network.languages) > 1 else 0
+        network.least = (guess + float(np.quantile(reached, 0.01))) / 2
+
+
 class Reader:
     """Pools the network's labels over texts, remembering words it has read."""
 
     def __init__(self, network: ByteNetwork):
         self.network, self.rows = network, {}
         self.sums = np.zeros((0, len(network.languages) + 1), np.float64)
+        self.known = np.zeros((0, 2), bool)  # holds a letter; holds only bytes met in training
 
     def _learn(self, words: list[str]) -> None:
         pieces = [cut(w) for w in words]
@@ -186,13 +211,35 @@ class Reader:
             np.add.at(sums, owner[some], np.column_stack([np.einsum("tnl,tn->nl", logs, there), there.sum(0)]))
         self.rows |= zip(words, range(len(self.sums), len(self.sums) + len(words)))
         self.sums = np.concatenate([self.sums, sums])
+        known = [(bool(LETTER.search(w)), self.network.seen[np.frombuffer(w.encode(), np.uint8)].all()) for w in words]
+        self.known = np.concatenate([self.known, np.array(known, bool)])
+
+    def _certainty(self, at: np.ndarray, language: int) -> float:
+        """Mean probability of a language over the words with letters; 0 for those in unknown bytes."""
+        at = at[self.known[at, 0]]
+        return float((np.exp(self.sums[at, language] / self.sums[at, -1]) * self.known[at, 1]).mean())
+
+    def certainty(self, text: str) -> float | None:
+        """How certain the words of a text are to be of its likeliest language; null without one."""
+        if not self.network.languages or not LETTER.search(text):
+            return None
+        words = text.split()
+        if len(self.rows) > CACHED_WORDS:
+            self._forget()
+        if new := list(set(words) - self.rows.keys()):
+            self._learn(new)
+        at = np.array([self.rows[w] for w in words])
+        return self._certainty(at, int(self.sums[at, :-1].sum(0).argmax()))
+
+    def _forget(self) -> None:
+        self.rows, self.sums, self.known = {}, self.sums[:0], self.known[:0]
 
     def read(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         if not self.network.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         split = [text.split() if text and LETTER.search(text) else [] for text in texts]
         if len(self.rows) > CACHED_WORDS:
-            self.rows, self.sums = {}, self.sums[:0]
+            self._forget()
         if new := list({w for words in split for w in words} - self.rows.keys()):
             self._learn(new)
         names, scores, find = [], [], self.rows.__getitem__
@@ -201,11 +248,16 @@ class Reader:
                 names.append(UNDETERMINED)
                 scores.append(0.0)
                 continue
-            total = self.sums[np.fromiter(map(find, words), np.int64, len(words))].sum(0)
+            at = np.fromiter(map(find, words), np.int64, len(words))
+            total = self.sums[at].sum(0)
             # bytes of a word are not independent: a text counts as at most 40 of them
             logs = total[:-1] / total[-1] * min(total[-1], 40)
             chance = np.exp(logs - logs.max())
             best = int(chance.argmax())
+            if self.network.least and self._certainty(at, best) < self.network.least:
+                names.append(UNDETERMINED)
+                scores.append(0.0)
+                continue
             names.append(self.network.languages[best])
             scores.append(float(chance[best] / chance.sum()))
         return names, scores

@@ -38,6 +38,19 @@ def test_held_out_accuracy_and_odd_texts(spark, sf001):
     assert language_id.identify(odd, untrained).select("language.lang_pred").distinct().count() == 1
 
 
+def test_language_stage_drops_unknown_languages_only(spark, sf001):
+    """The added texts are made up for the test, in languages that no label names."""
+    docs = read_table(spark, sf001, "documents")
+    foreign = ["Wszyscy idą rano do pracy, bo sklep otwiera się wcześnie i trzeba zdążyć na pociąg.",
+               "Kaikki menevät aamulla töihin, koska kauppa aukeaa aikaisin ja junaan täytyy ehtiä.",
+               "Утром все идут на работу, потому что магазин открывается рано.", "朝早く店が開くので、みんな仕事に行きます。"]
+    added = docs.limit(1).select(F.posexplode(F.array(*map(F.lit, foreign)))).select((-1 - F.col("pos")).cast("long").alias("doc_id"), F.col("col").alias("text"))
+    kept = corpus_pipeline.keep_identified(spark, docs.unionByName(added, allowMissingColumns=True), sf001).select("doc_id").collect()
+    assert min(r.doc_id for r in kept) >= 0 and len(kept) >= 0.995 * docs.count()
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_identified(spark, unlabelled, sf001).count() == docs.count()
+
+
 def test_pipeline_keeps_clean_documents(spark, odd):
     docs = read_table(spark, odd, "documents")
     step = docs

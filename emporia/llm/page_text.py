@@ -15,6 +15,7 @@ import csv
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from importlib import resources
 
 import numpy as np
@@ -32,26 +33,49 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset("article main".split())
 OTHER = frozenset("nav footer aside form header dialog menu button".split())
-# Words of a class, id or role that say what a part is.
-OTHER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|legal|login|masthead"
+# Words that say what a part is, where a class, id or role ends in them.
+OTHER_WORD = re.compile(
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|legal|login|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|recommend\w*|replies|share|sharing|sidebar"
-    r"|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"|signup|social|sponsor\w*|subscribe|toolbar|widgets?)", re.I)
+# Words after these tell what a part has around or inside it: "has-sidebar", "no-header".
+ABOUT_OTHERS = frozenset("has have with without no hide show".split())
+# Endings that leave the meaning as it is: "comments-area", "related-posts".
+ENDINGS = frozenset("area bar block body box button buttons container content form group holder inner item items link links list media panel post posts "
+                    "row section slot text unit wrap wrapper".split())
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|article-?body|content|main|post-?body|story)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"\shidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
 
 
+@lru_cache(10_000)
+def names_other(names: str) -> bool:
+    """Whether one of the names says that a part is something else than content."""
+    for name in names.lower().split():
+        words = [w for w in re.split("[_-]+", name) if w]
+        while len(words) > 1 and (words[-1] in ENDINGS or words[-1].isdigit()):
+            words.pop()
+        if words and OTHER_WORD.fullmatch(words[-1]) and ABOUT_OTHERS.isdisjoint(words):
+            return True
+    return False
+
+
 def _place(tag: str, attributes: str, inside: int) -> int:
-    """1 for content, -1 for other parts, else what the part around it is."""
+    """1 for content, -1 for other parts, else what the part around it is.
+
+    -2 is another part by its name only, outside of content.  Names can mislead, so a main
+    element in it is content, and an article is judged by its words and links.
+    """
     if tag in OTHER and not (tag == "header" and inside == 1) or attributes and HIDDEN.search(attributes):
         return -1
     if attributes and tag not in ("html", "body"):
         names = " ".join("".join(m) for m in NAMED.findall(attributes))
-        if names and OTHER_NAMES.search(names):
-            return -1
+        if names and names_other(names):
+            return -2 if inside in (0, -2) else -1
         if names and inside == 0 and CONTENT_NAMES.search(names):
             return 1
+    if tag in CONTENT and inside == -2:
+        return 1 if tag == "main" else 0
     return 1 if tag in CONTENT and inside == 0 else inside
 
 
@@ -65,7 +89,7 @@ def blocks_of(page: str) -> list[tuple[str, int, int, int]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            blocks.append((text, place, words, min(words, linked)))
+            blocks.append((text, max(place, -1), words, min(words, linked)))
         parts.clear()
         linked = 0
 

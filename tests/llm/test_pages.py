@@ -62,6 +62,20 @@ def test_main_text_leaves_the_rest_out(spark):
     assert got[2] == got[3] == "" and got[5] == " ".join(["word"] * 5000)
 
 
+def test_main_text_survives_names_of_layouts():
+    body = " ".join(["A paragraph with quite a few words in it, as articles have."] * 3)
+    tree = page_text.Tree(*page_text.labelled_blocks())
+    other = f'<div class="site-header"><p>{body}</p></div><div id="comments-area"><p>{body}</p></div><div class="related-posts"><p><a href=/>More</a></p></div>'
+    for names in ("layout has-sidebar", "content with-sidebar", "site has-header-image", "page--no-footer", "sidebar-open"):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div class="{names}"><{tag}><p>{body}</p><p>{body}</p></{tag}>{other}</div></body>'
+            assert page_text.main_text(page, tree) == f"{body} {body}", (names, tag)
+    for tag in ("article", "main"):
+        assert page_text.main_text(f'<div class="widget"><{tag}><p>{body}</p><p>{body}</p></{tag}></div>', tree) == f"{body} {body}"
+    comments = f'<article><p>{body}</p><div class="comments"><article><p>{body}</p></article></div></article>'
+    assert page_text.main_text(comments, tree) == body
+
+
 def test_nearest_vectors_reach_the_recall(spark, monkeypatch):
     monkeypatch.setattr(vector_index, "BLOCK", 50)
     rng = np.random.default_rng(3)

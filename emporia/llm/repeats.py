@@ -9,7 +9,7 @@ neighbouring starts mostly share one; such a run of starts is handled as a whole
 2. Different runs with one key may still share strings.  One copy of each such run goes
    to its key's task, which puts all suffixes in order.  In suffix order, a start has an
    earlier match of at least ``length`` bytes exactly when a smaller position stands before
-   or after it within the stretch that agrees on so many bytes: its longest previous factor.
+   or after it within the stretch that agrees on so many bytes.
 3. A passage that very many documents share has a different run in nearly each of them, as
    the runs at its edges hold text of the document.  A key with more than ``CROWD`` different
    runs is crowded: its starts are matched one by one, by 128-bit hashes of their long

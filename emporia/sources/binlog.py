@@ -6,27 +6,25 @@ changed row) and ``old`` (the earlier values, paired by position with
 ``data``).  Decoding yields one change row per element of ``data``.
 
 Everything is built from Spark expressions: the envelope is parsed once with
-an explicit all-text schema (so a field of an unexpected type never voids the
-whole record), the nested arrays are re-read as text and each element as a
-``map<string,string>``.  Records that cannot be used get a ``reason`` instead
+an explicit schema that reads each changed row as a ``map<string,string>``; a
+field of an unexpected type is null and never voids the whole record.  Records that cannot be used get a ``reason`` instead
 of failing the job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporia.schemas import CHANGE_TYPES, SHOP_DATABASE, SHOP_TABLES
 
-# Envelope fields are read as text: nested arrays keep their raw JSON text and
-# are parsed again below.  The corrupt-record column marks text that is not a
-# JSON object at all.
-ENVELOPE_SCHEMA = (
-    "database string, table string, type string, ts string, data string, old string, "
-    "_corrupt_record string"
+# The changed rows are read as text maps at once; ``old`` keeps its JSON text, which
+# only updates have and which is parsed again below.
+ENVELOPE_FIELDS = (
+    "database string, `table` string, type string, ts string, data array<map<string,string>>, old string"
 )
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 ROW_MAP = "map<string,string>"
 
@@ -89,6 +87,19 @@ def single_json_value(text: Column) -> Column:
     return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1, F.lit(False))
 
 
+def sole_object(text: Column, fields: str) -> Column:
+    """``text`` as a struct of ``fields`` if it is exactly one JSON object, else null.
+
+    One parse serves both the check and the fields.  The text is read as the first
+    element of an array that ends in a mark: cut-off text breaks the array, and text
+    after the object adds elements or hides the mark.  A field of another type is null.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(',{"#end":"#"}]'))
+    parsed = F.from_json(marked, f"array<struct<{fields}, `#end` string>>")
+    only = lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1))["#end"] == "#"), F.get(p, F.lit(0)))
+    return F.get(F.transform(F.array(parsed), only), F.lit(0))
+
+
 def parse_envelopes(messages: DataFrame, shop_tables: list[str] | None = None,
                     database: str = SHOP_DATABASE) -> DataFrame:
     """Add the parsed envelope and a ``reason`` (null when the message decodes).
@@ -96,23 +107,21 @@ def parse_envelopes(messages: DataFrame, shop_tables: list[str] | None = None,
     Adds ``database, table_name, sql_type, ts, data_rows, old_rows, reason``:
     ``data_rows`` / ``old_rows`` hold each element of ``data`` / ``old`` as a
     text map (null for an element that is not an object).  Every message is
-    parsed once and every element once.
+    parsed once.
     """
     tables = list(shop_tables or SHOP_TABLES)
-    env = evaluate_once(messages, _env=F.from_json(F.col("value"), ENVELOPE_SCHEMA, _JSON_OPTIONS))
+    env = evaluate_once(messages, _env=sole_object(F.col("value"), ENVELOPE_FIELDS))
+    old = object_elements(F.col("value"), "old", F.transform(json_array(F.col("_env.old")), json_object))
     items = evaluate_once(
         env,
-        _ok=F.col("value").isNotNull() & F.col("_env").isNotNull()
-        & F.col("_env._corrupt_record").isNull() & single_json_value(F.col("value")),
+        _ok=F.col("_env").isNotNull(),
         _old_text=F.col("_env.old"),
         database=F.col("_env.database"),
         table_name=F.col("_env.table"),
         sql_type=F.col("_env.type"),
         ts=F.col("_env.ts").try_cast("bigint"),
-        data_rows=object_elements(
-            F.col("value"), "data", F.transform(json_array(F.col("_env.data")), json_object)),
-        old_rows=object_elements(
-            F.col("value"), "old", F.transform(json_array(F.col("_env.old")), json_object)),
+        data_rows=F.col("_env.data"),
+        old_rows=F.when(F.col("_env.old").isNotNull(), old),
     ).drop("_env")
     objects_only = F.forall(F.col("data_rows"), lambda m: m.isNotNull())
     reason = (
@@ -167,64 +176,58 @@ def decode_changes(messages: DataFrame, shop_tables: list[str] | None = None) ->
     return explode_changes(valid_envelopes(messages, shop_tables))
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Collapse redelivered messages: identical value texts count once, at
-    their smallest ``msg_id``.
-
-    A hash aggregation on the text with a ``min`` buffer: repeats are combined
-    on each map task before the shuffle, so a message delivered many times
-    costs one row per task, not one per delivery.
-    """
-    return messages.groupBy("value").agg(F.min("msg_id").alias("msg_id"))
-
-
 def change_order() -> Column:
     """Arrival order of a change: event time, then landing sequence, then position."""
     return F.struct(F.col("ts"), F.col("msg_id"), F.col("pos"))
 
 
-# The envelope fields that route a message, read without the row payload.
-ROUTING_SCHEMA = "database string, table string, type string"
-
-
-def routed_to(messages: DataFrame, tables: list[str], types: list[str] | None = None,
-              database: str = SHOP_DATABASE) -> DataFrame:
-    """Messages whose envelope names ``database`` and one of ``tables`` (and ``types``).
+def first_deliveries(changes: DataFrame) -> DataFrame:
+    """Collapse redelivered messages: changes of identical texts count once, at
+    their smallest ``msg_id``.
 
-    Only the routing fields are read (one narrow parse per message), so the
-    messages of other tables are dropped before any shuffle.  A message kept
-    here is still fully validated later.
+    ``changes`` has ``text_hash``, the SHA-256 of the message text.  A hash
+    aggregation with a ``min`` buffer combines repeats on each map task, so a
+    message delivered many times costs one row per task; the shuffle carries
+    the changed columns, not the message texts.
     """
-    head = evaluate_once(messages, _head=F.from_json(F.col("value"), ROUTING_SCHEMA))
-    cond = (F.col("_head.database") == database) & F.col("_head.table").isin(tables)
-    if types:
-        cond = cond & F.col("_head.type").isin(types)
-    return head.where(cond).drop("_head")
+    named = [c for c in changes.columns if c not in ("msg_id", "row", "old")]
+    # Grouping takes no maps: they travel as lists of their entries.
+    packed = changes.select("msg_id", F.struct(
+        *named, F.map_entries("row").alias("row"), F.map_entries("old").alias("old")).alias("_change"))
+    first = packed.groupBy("_change").agg(F.min("msg_id").alias("msg_id"))
+    # Behind the generator no consumer's filter reaches below the shuffle, so the jobs
+    # that read several tables share one parse and one shuffle.
+    back = evaluate_once(first, **{c: F.col("_change")[c] for c in named},
+                         row=F.map_from_entries(F.col("_change.row")), old=F.map_from_entries(F.col("_change.old")))
+    return back.drop("_change")
 
 
 def tables_changes(messages: DataFrame, tables: list[str], types: list[str] | None = None,
-                   dedupe: bool = True, text_hash: bool = False) -> DataFrame:
+                   dedupe: bool = True, text_hash: bool = False,
+                   columns: Collection[str] | None = None) -> DataFrame:
     """Change rows of some shop tables: ``msg_id, pos, ts, sql_type, table_name, row, old``.
 
     With ``text_hash`` also that column, the SHA-256 of the message text, by
-    which later deliveries of the same message are known.
+    which later deliveries of the same message are known.  ``columns`` limits
+    ``row`` to these keys; then ``old`` is null.
 
-    Messages of other tables are dropped first.  With ``dedupe`` a message
-    delivered more than once counts once, at its smallest msg_id.
+    With ``dedupe`` a message delivered more than once counts once, at its
+    smallest msg_id.
     """
-    messages = routed_to(messages.select("msg_id", "value"), tables, types)
-    if dedupe:
-        messages = first_deliveries(messages)
-    extra = ["text_hash"] if text_hash else []
-    if text_hash:
-        messages = messages.withColumn("text_hash", F.sha2("value", 256))
-    env = valid_envelopes(messages).where(F.col("table_name").isin(tables))
+    env = valid_envelopes(messages.select("msg_id", "value")).where(F.col("table_name").isin(tables))
     if types:
         env = env.where(F.col("sql_type").isin(types))
+    hashed = env.withColumn("text_hash", F.sha2("value", 256))
     # A change is ordered by (ts, msg_id, pos); one without a landing position
-    # cannot be placed.  Requiring it also keeps every consumer of this frame
-    # on the same plan, so jobs reading several tables share one decode stage.
-    rows = explode_changes(env, extra).where(F.col("msg_id").isNotNull())
+    # cannot be placed.
+    rows = explode_changes(hashed, ["text_hash"]).where(F.col("msg_id").isNotNull())
+    row, old = F.col("row"), F.col("old")
+    if columns is not None:
+        row, old = F.map_filter(row, lambda k, v: k.isin(list(columns))), F.lit(None).cast(ROW_MAP)
+    rows = rows.select("msg_id", "pos", "ts", "sql_type", "table_name", row.alias("row"), old.alias("old"), "text_hash")
+    if dedupe:
+        rows = first_deliveries(rows)
+    extra = ["text_hash"] if text_hash else []
     return rows.select("msg_id", "pos", "ts", "sql_type", "table_name", "row", "old", *extra)
 
 
@@ -242,4 +245,4 @@ def table_changes(messages: DataFrame, table: str, columns: list[str],
 
     Output: ``msg_id, pos, ts, sql_type, <columns>``.
     """
-    return flatten_row(tables_changes(messages, [table], types, dedupe), columns)
+    return flatten_row(tables_changes(messages, [table], types, dedupe, columns=columns), columns)

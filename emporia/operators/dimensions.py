@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.operators.slices import slice_window, with_hand_overs
 from emporia.sources.binlog import change_order
 
 
@@ -127,3 +128,54 @@ def as_attribute_rows(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     for c in spec.columns:
         pairs += [F.lit(c), F.col(c)]
     return dim.select(F.lit(spec.table).alias("dim"), "id", F.create_map(*pairs).alias("attrs"))
+
+
+def states(changes: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """``dim, id, ts, values, kept``: an id's row after all changes of one ``ts``.
+
+    ``values`` holds the plain columns as entries; ``kept`` is the sticky column, of
+    which a dimension has at most one, null where no change of this ``ts`` sets it.
+    """
+    if len(spec.sticky) > 1:
+        raise ValueError("a history carries one sticky column at most")
+    order = F.struct("msg_id", "pos")
+    entry = lambda c: F.struct(F.lit(c).alias("key"), F.col(c).alias("value"))
+    kept = F.col(spec.sticky[0]) if spec.sticky else F.lit(None).cast("string")
+    rows = changes.select("id", "ts", order.alias("_order"), kept.alias("kept"),
+                          F.array(*[entry(c) for c in spec.columns if c not in spec.sticky]).alias("values"))
+    return rows.groupBy(F.lit(spec.table).alias("dim"), "id", "ts").agg(
+        F.max_by("values", "_order").alias("values"),
+        F.max_by("kept", F.when(F.col("kept").isNotNull(), F.col("_order"))).alias("kept"))
+
+
+# Sorts before any time; stands for a change without one.
+NO_TIME = -(10**15)
+
+
+def versions(states: DataFrame) -> DataFrame:
+    """``dim, id, valid_from, valid_to, is_current, attrs``: each period with one state.
+
+    A sticky value stays until another is set.  A state equal to the one before
+    starts no version.  Changes without a ``ts`` precede all others; a version that
+    begins with them has a null ``valid_from``.
+    """
+    keys = ["dim", "id"]
+    at = F.coalesce("ts", F.lit(NO_TIME))
+    rows = states.select(*keys, at.alias("_at"), F.struct(at.alias("at"), "values").alias("last"),
+                         F.when(F.col("kept").isNotNull(), F.struct(at.alias("at"), "kept")).alias("kept"))
+    full = with_hand_overs(rows, keys, "_at", {"last": F.max, "kept": F.max})
+    in_order = slice_window(keys, "_at")
+    carried = full.select(*keys, "_slice", "_at", "_handed",
+                          F.struct(F.col("last.values"), F.max("kept").over(in_order)["kept"].alias("kept")).alias("state"))
+    before = F.lag("state").over(in_order)
+    begun = carried.withColumn("_before", before).where(~F.col("_handed") & ~F.col("_before").eqNullSafe(F.col("state")))
+    begun = begun.select(*keys, "_at", F.col("_at").alias("_next"), "state")
+    ended = with_hand_overs(begun, keys, "_at", {"_next": F.min}, later=True).withColumn(
+        "valid_to", F.lead("_next").over(in_order)).where(~F.col("_handed"))
+    sticky = {spec.table: spec.sticky[0] for spec in DIMENSIONS.values() if spec.sticky}
+    entries = F.col("state.values")
+    for table, column in sticky.items():
+        kept = F.array(F.struct(F.lit(column).alias("key"), F.col("state.kept").alias("value")))
+        entries = F.when(F.col("dim") == table, F.concat(F.col("state.values"), kept)).otherwise(entries)
+    return ended.select(*keys, F.nullif(F.col("_at"), F.lit(NO_TIME)).alias("valid_from"), "valid_to",
+                        F.col("valid_to").isNull().alias("is_current"), F.map_from_entries(entries).alias("attrs"))

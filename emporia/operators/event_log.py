@@ -55,9 +55,12 @@ def load_dictionary(lines: DataFrame) -> DataFrame:
     )
 
 
-def normalize(raw: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Raw 41-column events to the event fact layout without ``event_name``."""
-    cols = []
+def normalize(raw: DataFrame, zone: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw 41-column events to the event fact layout without ``event_name``.
+
+    ``keep`` names further columns that stay as they are.
+    """
+    cols = [F.col(c) for c in keep]
     for c in EVENT_FACT_COLUMNS:
         if c == "event_name":
             continue
@@ -71,7 +74,7 @@ def normalize(raw: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def add_event_names(events: DataFrame, dictionary: DataFrame,
                     max_broadcast_rows: int = 1_000_000,
-                    source_bytes: int | None = None) -> DataFrame:
+                    source_bytes: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Left lookup of ``event_name`` by exact event code (null when missing).
 
     The dictionary holds one row per code and is broadcast, so the large
@@ -85,7 +88,7 @@ def add_event_names(events: DataFrame, dictionary: DataFrame,
     else:
         names = checked_broadcast(names, max_broadcast_rows)
     joined = events.join(names, events["event"] == names["_code"], "left")
-    return joined.select(*EVENT_FACT_COLUMNS)
+    return joined.select(*keep, *EVENT_FACT_COLUMNS)
 
 
 def event_route():

@@ -10,6 +10,8 @@ layout ``(dim, id, attrs)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from emporia.operators.dimensions import (
     as_attribute_rows,
     reduce_to_current,
     required_present,
+    states,
+    versions,
 )
 from emporia.plans.changes_sql import decoded_changes_cte
 from emporia.session import run_dir, run_jobs, table_path
@@ -33,7 +37,8 @@ def _source_messages(spark: SparkSession, data_dir: str, spec: DimensionSpec) ->
 
 def build_dimension(messages: DataFrame, spec: DimensionSpec, apply_deletes: bool = False) -> DataFrame:
     """One dimension from landed change messages (redeliveries counted once)."""
-    changes = flatten_row(tables_changes(messages, [spec.table]), ["id", *spec.columns])
+    changes = flatten_row(tables_changes(messages, [spec.table], columns=["id", *spec.columns]),
+                          ["id", *spec.columns])
     return reduce_to_current(changes.where(required_present(spec)), spec, apply_deletes)
 
 
@@ -95,7 +100,8 @@ def sync_dimensions(sources: dict[str, DataFrame], out_dir: str) -> dict[str, st
             specs = [s for s in DIMENSIONS.values() if source_of(s) == source]
             if not specs:
                 continue
-            changes = tables_changes(messages, sorted({s.table for s in specs}))
+            columns = sorted({"id", *(c for s in specs for c in s.columns)})
+            changes = tables_changes(messages, sorted({s.table for s in specs}), columns=columns)
             changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
             persisted.append(changes)
             skipped = None
@@ -149,6 +155,19 @@ def dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the six dimension tables with its validity period."""
+    parts = []
+    for source in ("trade_binlog", "catalog_binlog"):
+        specs = [s for s in DIMENSIONS.values() if source_of(s) == source]
+        columns = sorted({"id", *(c for s in specs for c in s.columns)})
+        changes = tables_changes(landed.read_messages(spark, table_path(data_dir, source)), sorted(s.table for s in specs), columns=columns)
+        for spec in specs:
+            flat = flatten_row(changes.where(F.col("table_name") == spec.table), ["id", *spec.columns])
+            parts.append(states(flat.where(required_present(spec)), spec))
+    return versions(reduce(DataFrame.unionByName, parts))
+
+
 # --- reference statements ------------------------------------------------------
 
 def dimension_select(spec: DimensionSpec, changes: str = "changes",
@@ -200,3 +219,28 @@ DIMENSION_SYNC_SQL = (
         f" d_{spec.name}"
         for spec in DIMENSIONS.values())
 )
+
+
+def history_select(spec: DimensionSpec, changes: str) -> str:
+    """Reference query of one dimension's versions over a decoded-changes CTE."""
+    fields = ", ".join(f"json_extract_string(r, '$.{c}') AS {c}" for c in ("id", *spec.columns))
+    required = " AND ".join(f"{c} IS NOT NULL" for c in ("id", *spec.required))
+    state = ", ".join(
+        f"last_value({c} IGNORE NULLS) OVER (PARTITION BY id ORDER BY ts, msg_id, pos ROWS UNBOUNDED PRECEDING) AS {c}"
+        if c in spec.sticky else c for c in spec.columns)
+    packed = f"[{', '.join(spec.columns)}]"
+    return f"""SELECT '{spec.table}' AS dim, id, ts AS valid_from, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS valid_to,
+       lead(ts) OVER (PARTITION BY id ORDER BY ts) IS NULL AS is_current,
+       MAP([{', '.join(repr(c) for c in spec.columns)}], {packed}) AS attrs
+FROM (SELECT *, lag({packed}) OVER (PARTITION BY id ORDER BY ts) AS before
+      FROM (SELECT id, ts, msg_id, pos, {state} FROM (SELECT ts, msg_id, pos, {fields} FROM {changes} WHERE table_name = '{spec.table}') f
+            WHERE {required}) s
+      QUALIFY row_number() OVER (PARTITION BY id, ts ORDER BY msg_id DESC, pos DESC) = 1) v
+WHERE before IS DISTINCT FROM {packed}"""
+
+
+DIMENSION_HISTORY_SQL = (
+    "WITH " + decoded_changes_cte("trade_binlog", prefix="t_") + "," + decoded_changes_cte("catalog_binlog", prefix="c_") + "\n"
+    + "\nUNION ALL\n".join(f"SELECT * FROM ({history_select(spec, 't_changes' if spec.table == 'user_info' else 'c_changes')}) h_{spec.name}"
+                           for spec in DIMENSIONS.values())
+)

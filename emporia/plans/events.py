@@ -192,9 +192,11 @@ _MILLIS_OK = (
     r"AND try_strptime(substr(time, 1, 19), '%Y-%m-%d %H:%M:%S') IS NOT NULL)"
 )
 
-EVENT_FACT_CTE = _DICTIONARY_SQL + f""",
+def event_fact_cte(source: str = "user_action_log", keep: str = "") -> str:
+    """CTEs ending in ``fact``: the routed event fact of ``source``, led by its columns ``keep``."""
+    return _DICTIONARY_SQL + f""",
 fact AS (
-  SELECT a.event, d.event_name, a.user_id, a.distinct_id,
+  SELECT {keep} a.event, d.event_name, a.user_id, a.distinct_id,
          CASE WHEN {_MILLIS_OK}
               THEN epoch_ms(strptime(substr(time, 1, 19), '%Y-%m-%d %H:%M:%S'))
                    + CAST(substr(time, 21, 3) AS BIGINT)
@@ -210,9 +212,12 @@ fact AS (
               WHEN a.event IN ('activity_pageview', '$pageview', '$MPViewScreen',
                                '$AppViewScreen') THEN 'page_view'
               ELSE 'action' END AS route
-  FROM user_action_log a LEFT JOIN dictionary d ON a.event = d.event
+  FROM {source} a LEFT JOIN dictionary d ON a.event = d.event
 )"""
 
+
+EVENT_FACT_CTE = event_fact_cte()
+
 EVENT_FACT_NORMALIZE_SQL = "WITH " + EVENT_FACT_CTE + "\nSELECT * EXCLUDE (route) FROM fact"
 EVENT_LOG_ROUTE_SQL = "WITH " + EVENT_FACT_CTE + "\nSELECT * FROM fact"
 ACTION_LOG_SQL = "WITH " + EVENT_FACT_CTE + "\nSELECT * EXCLUDE (route) FROM fact WHERE route = 'action'"

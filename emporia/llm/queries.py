@@ -18,6 +18,7 @@ from emporia.llm.tables import read_table
 from emporia.llm.url_filter import judge_urls
 from emporia.llm.vector_index import nearest_rows
 from emporia.llm.web_archive import archive_and_index
+from emporia.llm.whitening import fixed_point, whiten_rows
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
@@ -99,3 +100,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     network = train_network(docs.where(~is_held_out(F.col("doc_id"))))
     return identify(docs, network).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "language.*")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, fitted to all of them in steps of 1/64."""
+    steps = fixed_point(F.col("embedding"), 64, 1_000_000)
+    return whiten_rows(read_table(spark, data_dir, "embeddings").select("vec_id", steps.alias("steps")), "steps", 32)

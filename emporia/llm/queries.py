@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.llm.cross_tokens import align_tokens, link_scores
 from emporia.llm.language_id import identify, train_network
 from emporia.llm.page_text import extract_pages
 from emporia.llm.phrase_index import covered, find_passages
@@ -15,11 +16,13 @@ from emporia.llm.secret_scan import find_secrets, spans_text, train_ratios, trai
 from emporia.llm.similar_texts import similar_classes
 from emporia.llm.subwords import decode_column, encode_column, load_vocabulary, token_count
 from emporia.llm.tables import read_table
+from emporia.llm.token_counts import count_column
 from emporia.llm.url_filter import judge_urls
 from emporia.llm.vector_index import nearest_rows
 from emporia.llm.web_archive import archive_and_index
 from emporia.llm.whitening import fixed_point, whiten_rows
 
+CONTEXT_TOKENS = 512
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
 
@@ -106,3 +109,20 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 leading whitened components of every embedding, fitted to all of them in steps of 1/64."""
     steps = fixed_point(F.col("embedding"), 64, 1_000_000)
     return whiten_rows(read_table(spark, data_dir, "embeddings").select("vec_id", steps.alias("steps")), "steps", 32)
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of tokens that two tokenizers cut at the same places, and how usual each document's links are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, "text", tokenizer_file(), tokenizer_file("piece_bpe_32k.model")).select("doc_id", "aligned.*")
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return link_scores(aligned.withColumn("groups_sha256", groups).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of each document, and whether it exceeds a context of 512 tokens."""
+    docs, text = read_table(spark, data_dir, "documents"), F.coalesce("text", F.lit(""))
+    counted = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+                          count_column(spark, text, load_vocabulary(tokenizer_file())).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.session import run_dir
+from emporia.sources.landed import spread
 
 # A lookup side of at most this many narrow rows is broadcast; larger ones are joined by shuffle.
 BROADCAST_ROWS = 200_000
@@ -21,7 +22,7 @@ def share_package(spark: SparkSession) -> None:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     share_package(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def stage(df: DataFrame, job: str) -> DataFrame:

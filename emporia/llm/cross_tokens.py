@@ -33,8 +33,8 @@ from emporia.llm.subwords import _byte_letters
 from emporia.llm.tables import lookup_side, stage, unused
 
 PIECE = 256
-BATCH_CHARS = 500_000
-REMEMBERED = 200_000
+BATCH_CHARS = 250_000
+REMEMBERED = 120_000
 PAIR = 1 << 32
 # A table of at most this many different links, of about 60 bytes each, is broadcast.
 BROADCAST_LINKS = 1_000_000
@@ -191,7 +191,7 @@ def align_tokens(rows: DataFrame, text: str, a_path: str, b_path: str, into: str
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pair = _pair(*files.value)
         for column in batches:
-            yield pa.chunked_array([pair.align(part) for part in _batches(column.to_pylist())], pair.align([]).type).combine_chunks()
+            yield from map(pair.align, _batches(column.to_pylist()))
 
     return rows.withColumn(into, align(F.col(text)))
 

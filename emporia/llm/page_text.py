@@ -25,23 +25,29 @@ from pyspark.sql import functions as F
 
 FEATURES = ("place", "words", "link_density", "words_before", "links_before", "words_after", "links_after")
 
-# Comments and elements whose content is never text, then tags.  An open end runs to the page's end.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+TAG = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+# Elements whose content is no markup, and elements whose content is never text of the page.
+RAW = frozenset("script style textarea iframe noscript title xmp noembed noframes".split())
+UNSEEN = frozenset("svg math template select object canvas audio video datalist".split())
+HEAD = frozenset("base link meta noscript script style template title".split())
+# A tag of the first kind ends an open one of the second, unless one of the third is between them.
+IMPLIED = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th", "table tr"), "th": ("td th", "table tr"),
+           "tr": ("td th tr", "table"), "option": ("option", "select")}
+IMPLIED = {tag: (frozenset(ends.split()), frozenset(walls.split())) for tag, (ends, walls) in IMPLIED.items()}
+REACH = 60  # open elements that an implied end looks back over
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset("article main".split())
-OTHER = frozenset("nav footer aside form header dialog menu button".split())
+OTHER = frozenset("nav footer aside header dialog menu button".split())
 # Words that say what a part is, where a class, id or role ends in them.
 OTHER_WORD = re.compile(
-    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|legal|login|masthead"
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?(?:area|box|form|list|section|thread)?|consent|cookies?|disqus|footer|header|legal|login|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|recommend\w*|replies|share|sharing|sidebar"
     r"|signup|social|sponsor\w*|subscribe|toolbar|widgets?)", re.I)
 # Words after these tell what a part has around or inside it: "has-sidebar", "no-header".
 ABOUT_OTHERS = frozenset("has have with without no hide show".split())
 # Endings that leave the meaning as it is: "comments-area", "related-posts".
-ENDINGS = frozenset("area bar block body box button buttons container content form group holder inner item items link links list media panel post posts "
+ENDINGS = frozenset("area author bar block body box button buttons container content form group holder inner item items link links list lists media panel post posts "
                     "row section slot text unit wrap wrapper".split())
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|article-?body|content|main|post-?body|story)(?:$|[\s_-])", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -79,57 +85,139 @@ def _place(tag: str, attributes: str, inside: int) -> int:
     return 1 if tag in CONTENT and inside == 0 else inside
 
 
+def tags_of(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of each tag; comments have no name.
+
+    Every character is read once, however broken the page is: what has no end closes with the
+    page, and a quote without a partner is an ordinary character.
+    """
+    at, quotes = 0, "\"'"
+    while (at := page.find("<", at)) >= 0:
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4)
+            end = len(page) if end < 0 else end + 3
+            yield at, end, "", False, ""
+        elif tag := TAG.match(page, at):
+            end = tag.end()
+            stop = re.compile(f"[>{quotes}]")
+            while (found := stop.search(page, end)) and found[0] != ">":
+                partner = page.find(found[0], found.end())
+                if partner < 0:  # nor has any later one
+                    quotes = quotes.replace(found[0], "")
+                    stop = re.compile(f"[>{quotes}]")
+                end = partner + 1 if partner >= 0 else found.end()
+            end = found.end() if found else len(page)
+            name, closes = tag[1].lower(), page[at + 1] == "/"
+            yield at, end, name, closes, page[tag.end():end - 1]
+            if name in RAW and not closes:
+                close = re.compile(f"</{re.escape(name)}(?=[\\s/>]|$)", re.I).search(page, end)
+                start, end = end, close.start() if close else len(page)
+                yield start, end, "", False, ""
+        elif page[at + 1:at + 2] in ("!", "?", "/"):
+            end = page.find(">", at)
+            end = len(page) if end < 0 else end + 1
+            yield at, end, "", False, ""
+        else:
+            end = at + 1
+        at = end
+
+
+class Outline:
+    """The open elements of a page and the place that they give to text."""
+
+    def __init__(self):
+        self.opened: list[tuple[str, int]] = []
+        self.counts: dict[str, int] = {}
+        self.place = 0
+
+    def open(self, tag: str, place: int) -> None:
+        self.opened.append((tag, self.place))
+        self.counts[tag] = self.counts.get(tag, 0) + 1
+        self.place = place
+
+    def close(self, tag: str) -> None:
+        """End the innermost ``tag`` and all in it; a tag that is not open ends nothing."""
+        while self.counts.get(tag):
+            name, self.place = self.opened.pop()
+            self.counts[name] -= 1
+            if name == tag:
+                return
+
+    def imply_ends(self, tag: str) -> None:
+        """End what ``tag`` ends without saying so: the list item before it, the paragraph around it."""
+        ends, walls = IMPLIED.get(tag, (frozenset(), frozenset()))
+        if any(map(self.counts.get, ends)):
+            for name, _ in self.opened[:-REACH:-1]:
+                if name in walls:
+                    break
+                if name in ends:
+                    self.close(name)
+        if self.opened and self.opened[-1][0] == "p" and tag not in INLINE:
+            self.close("p")
+
+
 def blocks_of(page: str) -> list[tuple[str, int, int, int]]:
-    """Text blocks in page order: text, place, words, and words inside links."""
+    """Text blocks in page order: text, place, words, and words inside links.
+
+    A form is no content, unless it holds most words of the page, as where a whole page is
+    one form.
+    """
     blocks, parts, linked = [], [], 0
-    opened, place, links, at = [], 0, 0, 0
+    outline, links, form, forms, at, unseen = Outline(), False, -1, 0, 0, ""
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
-            blocks.append((text, max(place, -1), words, min(words, linked)))
+            blocks.append((text, max(outline.place, -1), words, min(words, linked), form))
         parts.clear()
         linked = 0
 
-    def add(text: str) -> None:
-        nonlocal linked
-        if text:
-            parts.append(text)
+    for start, end, tag, closes, attributes in tags_of(page):
+        if start > at and not unseen:
+            parts.append(page[at:start])
             if links:
-                linked += len(text.split())
-
-    for m in MARKUP.finditer(page):
-        add(page[at:m.start()])
-        at = m.end()
-        tag = (m[3] or "").lower()
+                linked += len(page[at:start].split())
+        at = end
+        if unseen:  # inside an element that shows no text
+            if closes and tag == unseen or unseen == "head" and tag and tag not in HEAD:
+                unseen = ""
+            if unseen or closes:
+                continue
         if not tag:
             continue
+        if not closes and (tag in UNSEEN or tag == "head"):
+            if not attributes.endswith("/"):
+                unseen = tag
+            continue
         if tag == "a":
-            links = 0 if m[2] else 1
-        if tag in INLINE:
-            if m[4] and not m[2] and tag not in EMPTY and _place(tag, m[4], place) != place:
+            links = not closes
+        inline = tag in INLINE
+        if not inline:
+            close()
+        if tag == "form":
+            form, forms = (-1, forms) if closes else (forms, forms + 1)
+        if closes:
+            if outline.counts.get(tag):
                 close()
-                opened.append((tag, place))
-                place = _place(tag, m[4], place)
-            elif m[2] and opened and opened[-1][0] == tag:
+                outline.close(tag)
+        elif tag not in EMPTY:
+            outline.imply_ends(tag)
+            place = _place(tag, attributes, outline.place)
+            if place != outline.place:
                 close()
-                place = opened.pop()[1]
-            continue
-        close()
-        if m[2]:
-            for i in range(len(opened) - 1, -1, -1):
-                if opened[i][0] == tag:
-                    place = opened[i][1]
-                    del opened[i:]
-                    break
-        elif tag not in EMPTY and tag not in ("p", "li", "td", "tr", "dt", "dd", "option"):
-            opened.append((tag, place))
-            place = _place(tag, m[4], place)
-    add(page[at:])
+            if place != outline.place or not inline:
+                outline.open(tag, place)
+    if not unseen:
+        parts.append(page[at:])
     close()
-    return blocks
+    words = [0] * forms
+    for *_, count, _, own in blocks:
+        if own >= 0:
+            words[own] += count
+    most = sum(b[2] for b in blocks) / 2
+    return [(text, -1 if own >= 0 and words[own] <= most else place, count, linked) for text, place, count, linked, own in blocks]
 
 
 def features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:

@@ -76,6 +76,39 @@ def test_main_text_survives_names_of_layouts():
     assert page_text.main_text(comments, tree) == body
 
 
+def test_main_text_of_valid_but_unusual_pages():
+    body = " ".join(["A paragraph with quite a few words in it, as articles have."] * 3)
+    tree = page_text.Tree(*page_text.labelled_blocks())
+    pages = {
+        f"<html><head><title>T</title><meta charset=utf-8><body><nav>x</nav><article><p>{body}</article>": body,
+        f"<head><title>T</title><p>{body}</p>": body,
+        f"<article><svg/><p>{body}</p><svg><text>no</text></svg></article>": body,
+        f"<form action=/><div><h1>Head line here</h1><p>{body}</p><p>{body}</p></div></form>": f"Head line here {body} {body}",
+        f"<article><p>{body}</p><form><p>Leave a reply</p></form></article>": body,
+        f'<article><p>{body}</p></article><ol class="commentlist"><li>{body}</ol>': body,
+        f'<table><tr><td class="sidebar"><p>{body}</p><td><p>{body}</p><p>{body}</table>': f"{body} {body}",
+        f'<article><p>{body}</p><p class="advert">{body}<p>{body}</article>': f"{body} {body}",
+        f"<article><ul><li class=ad>{body}<li>{body}</ul></article>": body,
+        # No part has a name: words and links of each block and its neighbours decide.
+        f"<div><a href=/>Home</a></div><div><a href=/>News today</a></div><h1>Head line of it</h1><p>{body}</p><p>{body}</p>"
+        "<div><a href=/>More on this</a></div><div>All rights reserved</div>": f"Head line of it {body} {body}",
+    }
+    for page, want in pages.items():
+        assert page_text.main_text(page, tree) == want, page[:60]
+
+
+def test_broken_markup_takes_time_in_proportion():
+    import time
+
+    for part in ("<script ", "<a '", "<a \"", "<!--", "<div>", "</div>", "<li><div>", "<p><form>", "<svg>", "<", "<td class=ad><div>"):
+        took = []
+        for n in (4_000, 64_000):
+            start = time.process_time()
+            page_text.blocks_of(part * n)
+            took.append(time.process_time() - start)
+        assert took[1] < 80 * took[0] + 0.5, part  # 16 times the page; a square would be 256
+
+
 def test_nearest_vectors_reach_the_recall(spark, monkeypatch):
     monkeypatch.setattr(vector_index, "BLOCK", 50)
     rng = np.random.default_rng(3)

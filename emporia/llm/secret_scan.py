@@ -26,24 +26,66 @@ KINDS = ("assign", "access", "hex", "model")
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SIGNS = len(LETTERS) + 1  # and one for the start of a token
 TRAINING_TEXTS = 5_000
+PART = 64
 
 
-def _spans(text: Column, pattern: str, kind: str, there: Column, kept=None) -> Column:
-    """Leftmost non-overlapping matches as (kind, start, end), none unless ``there``; ``kept`` filters them."""
+def once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(items: Column, first: int, step) -> Column:
+    """Each value that ``step(value, item)`` takes from ``first`` on, as an array of integers.
+
+    A growing array is copied whenever it grows, so values are gathered in parts of
+    ``PART``: time stays in proportion to the number of items.
+    """
+    parts = lambda x: F.transform(F.sequence(F.lit(0), F.floor(F.size(x) / PART).cast("int")), lambda k: F.slice(x, k * PART + 1, PART))
+    last = lambda values: F.element_at(values, -1)
+    whole = lambda x: F.aggregate(
+        parts(x), F.struct(F.lit(first).alias("last"), F.array().cast("array<array<int>>").alias("done")),
+        lambda d, part: once(
+            F.aggregate(part, F.array(d["last"]), lambda values, item: F.concat(values, F.array(step(last(values), item).cast("int")))),
+            lambda values: F.struct(last(values).alias("last"), F.concat(d["done"], F.array(F.slice(values, F.lit(2), F.size(values)))).alias("done"))),
+        lambda d: F.flatten(d["done"]))
+    return once(items, whole)
+
+
+def _spans(text: Column, pattern: str, kind: str, there: Column, kept=None, group: int = 0) -> Column:
+    """Leftmost non-overlapping matches as (kind, start, end), none unless ``there``.
+
+    ``kept`` judges each span with what its ``group`` matched.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    ends = F.aggregate(
-        F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("gap")),
-        F.array().cast("array<struct<start:int,end:int>>"),
-        lambda done, x: F.concat(done, F.array(F.struct(
-            (F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(x["gap"])).alias("start"),
-            (F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.length(x["gap"]) + F.length(x["found"])).alias("end")))))
-    spans = F.transform(ends, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    matches = F.zip_with(found, F.split(text, pattern, -1), lambda m, gap: F.struct(F.length(m).alias("size"), F.length(gap).alias("gap")))
+    matches = F.filter(matches, lambda m: m["size"].isNotNull())  # the text after the last match is a gap, too
+
+    def placed(m: Column) -> Column:
+        ends = running(m, 0, lambda end, x: end + x["gap"] + x["size"])
+        return F.zip_with(m, ends, lambda x, end: F.struct(F.lit(kind).alias("kind"), (end - x["size"]).alias("start"), end.alias("end")))
+
+    spans = once(matches, placed)
     if kept is not None:
-        spans = F.filter(spans, kept)
+        pairs = F.zip_with(spans, F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda s, value: F.struct(s.alias("s"), value.alias("value")))
+        spans = F.transform(F.filter(pairs, lambda x: kept(x["value"])), lambda x: x["s"])
     return F.when(there, spans).otherwise(F.array().cast(SPANS))
 
 
+def apart(more: Column, rules: Column) -> Column:
+    """The spans of ``more`` that overlap none of ``rules``, in one pass over both in order."""
+    tagged = lambda spans, other: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(other).alias("other"), s["end"].alias("end"), s["kind"].alias("kind")))
+
+    def judged(both: Column) -> Column:
+        before = running(both, 0, lambda end, s: F.when(s["other"], end).otherwise(F.greatest(end, s["end"])))
+        after = F.reverse(running(F.reverse(both), 2**31 - 1, lambda start, s: F.when(s["other"], start).otherwise(F.least(start, s["start"]))))
+        free = F.zip_with(F.zip_with(both, before, lambda s, end: F.struct(s.alias("s"), (end <= s["start"]).alias("free"))), after,
+                          lambda x, start: F.struct(x["s"].alias("s"), (x["free"] & x["s"]["other"] & (start >= x["s"]["end"])).alias("free")))
+        return F.transform(F.filter(free, lambda x: x["free"]), lambda x: F.struct(x["s"]["kind"].alias("kind"), x["s"]["start"].alias("start"), x["s"]["end"].alias("end")))
+
+    both = F.array_sort(F.concat(tagged(rules, False), tagged(more, True)))
+    return F.when((F.size(more) == 0) | (F.size(rules) == 0), more).otherwise(once(both, judged))
+
+
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -56,8 +98,7 @@ def present(text: Column) -> Column:
 
 def rule_spans(text: Column, there: Column) -> Column:
     """Spans of the three written rules; ``there`` is what :func:`present` gave."""
-    values = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2))
-    assign = F.filter(_spans(text, ASSIGN, "assign", there["assign"]), lambda s, i: F.length(F.get(values, i)) >= 6)
+    assign = _spans(text, ASSIGN, "assign", there["assign"], lambda value: F.length(value) >= 6, group=2)
     return F.concat(assign, _spans(text, ACCESS, "access", there["access"]), _spans(text, HEX, "hex", there["hex"]))
 
 
@@ -69,18 +110,19 @@ def in_order(spans: Column) -> Column:
 
 
 def training_tokens(docs: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS) -> DataFrame:
-    """Labelled tokens (token, secret) from about ``texts`` of the rows.
+    """Labelled tokens (token, secret) from about ``texts`` different texts, each read whole and once.
 
     Random strings are what the rules find, and digests of the rows written in hexadecimal
     and base 64; ordinary tokens are the words of the same texts, joined in pairs as
     identifiers join them.
     """
     rows = docs.select(F.col(text).alias("text")).where("text is not null")
-    rows = rows.where(share_filter(F.col("text"), texts, rows.count()))
+    different = rows.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    rows = rows.where(share_filter(F.col("text"), texts, different)).distinct()
     digest = F.sha2("text", 256)
     found = F.concat(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)),
                      F.array(digest, F.upper(F.sha1("text")), F.base64(F.unhex(digest))))
-    words = F.slice(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0)), 1, 200)
+    words = F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0))
     joined = F.transform(words, lambda w, i: F.concat(w, F.element_at(F.array(F.lit("_"), F.lit("-"), F.lit("/"), F.lit("")), (i % 4 + 1).cast("int"))))
     ordinary = F.array(F.array_join(joined, ""), F.array_join(F.transform(words, F.initcap), ""))
     return rows.select(F.explode(found).alias("token"), F.lit(True).alias("secret")).unionAll(
@@ -121,8 +163,7 @@ def token_score(token: Column, ratios: list[float]) -> Column:
 
 def model_spans(text: Column, there: Column, ratios: list[float], threshold: float = 0.5) -> Column:
     """Long tokens with a letter and a digit that the random chain explains better."""
-    def random_looking(s):
-        token = F.substring(text, s["start"] + 1, s["end"] - s["start"])
+    def random_looking(token):
         return token.rlike("[A-Za-z]") & (token_score(token, ratios) > threshold)
     return _spans(text, TOKEN, "model", there["model"], random_looking)
 
@@ -132,7 +173,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", into:
     body = F.coalesce(F.col(text), F.lit(""))
     seen = docs.withColumn(into, present(body))
     named = seen.withColumn(into, F.struct(rule_spans(body, F.col(into)).alias("rules"), model_spans(body, F.col(into), ratios).alias("more")))
-    added = F.filter(F.col(into)["more"], lambda m: ~F.exists(F.col(into)["rules"], lambda r: (r["start"] < m["end"]) & (m["start"] < r["end"])))
+    added = apart(F.col(into)["more"], F.col(into)["rules"])
     return named.withColumn(into, in_order(F.concat(F.col(into)["rules"], added)))
 
 

@@ -13,7 +13,8 @@ captures, so one much-captured URL spreads over several ranges.
 
 Null payloads count as empty, null URLs as the empty URL.  Rows with equal ids and equal
 payloads get equal records.  Line breaks in URLs are written as spaces.
-A capture without an id is left out, one without a time is dated 1970-01-01.
+A capture without an id is left out, one without a time is dated 1970-01-01, in UTC as all
+dates.  Ids may be any whole numbers.  Records are written and read one at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ import gzip
 import hashlib
 import re
 from collections.abc import Iterator
+from io import BytesIO
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,7 @@ from emporia.session import run_dir
 
 REVISIT_BYTES = 1000
 RECORDS_PER_FILE = 4_000
+BYTES_PER_FILE = 256 * 1024 * 1024
 ENTRIES_PER_RANGE = 50_000
 BOUNDARY_SAMPLE = 20_000
 END = "\r\n\r\n"
@@ -43,11 +47,11 @@ ENTRY = ("url_key string, captured string, capture_id long, url string, record_t
 
 
 def write_archives(captures: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html", captured: str | None = None) -> None:
-    """Write one record per row; without a ``captured`` time column, ids give the order in seconds."""
+    """Write one record per row; without a ``captured`` time column, ids alone give the order."""
     rows = captures.select(
         F.col(key).cast("long").alias("id"), F.regexp_replace(F.coalesce(F.col(url), F.lit("")), r"[\r\n]", " ").alias("url"),
         F.coalesce(F.col(payload), F.lit("")).alias("payload"),
-        F.coalesce(F.col(captured) if captured else F.timestamp_seconds(F.col(key)), F.timestamp_seconds(F.lit(0))).alias("at"),
+        F.coalesce(F.col(captured) if captured else F.lit(None), F.timestamp_seconds(F.lit(0))).alias("at"),
     ).where("id is not null").withColumn("digest", F.sha1("payload"))
     repeated = (rows.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
                 .agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"))
@@ -60,13 +64,16 @@ def write_archives(captures: DataFrame, folder: str, key: str = "page_id", url:
     kind = F.when(revisit, "revisit").otherwise("response")
     record = F.concat(
         line("WARC/1.1"), line("WARC-Type: ", kind), line("WARC-Record-ID: <urn:capture:", F.col("id").cast("string"), ">"),
-        line("WARC-Target-URI: ", F.col("url")), line("WARC-Date: ", F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Target-URI: ", F.col("url")), line("WARC-Date: ", F.date_format(F.to_utc_timestamp("at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Payload-Digest: sha1:", F.col("digest")), line("Content-Type: application/http; msgtype=response"),
         F.when(revisit, F.concat(line("WARC-Profile: " + IDENTICAL), line("WARC-Refers-To: <urn:capture:", F.col("first").cast("string"), ">"))).otherwise(""),
         line("Content-Length: ", F.octet_length(body).cast("string")), F.lit("\r\n"), body)
+    # Files have a bounded number of records and, by their mean length, of bytes.
+    length = rows.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
+    records = max(1, min(RECORDS_PER_FILE, int(BYTES_PER_FILE / (length + 500))))
     # A record ends with two line ends, which the writer sets after each row.
     (rows.select(F.coalesce(record, F.lit("")).alias("value")).write.option("lineSep", END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder))
+     .option("maxRecordsPerFile", records).option("compression", "gzip").text(folder))
 
 
 def url_key(url: str) -> str:
@@ -76,15 +83,20 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + path.partition("#")[0]
 
 
-def read_records(data: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
-    """Offset, length, header fields and block of each record of one archive."""
+def read_records(archive: BinaryIO) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """Offset, length, header fields and block of each record, one record at a time."""
     at = 0
-    while at < len(data):
-        head = data.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in data[at:head].decode().split("\r\n")[1:])
-        end = head + 4 + int(fields["Content-Length"])
-        yield at, end + 4 - at, fields, data[head + 4:end]
-        at = end + 4
+    while line := archive.readline():
+        fields, size = {}, len(line)
+        while (line := archive.readline()) != b"\r\n":
+            if not line:
+                raise ValueError(f"the record at {at} has no end")
+            name, _, value = line.decode()[:-2].partition(": ")
+            fields[name], size = value, size + len(line)
+        block = archive.read(int(fields["Content-Length"]))
+        size += len(line) + len(block) + len(archive.read(len(END)))
+        yield at, size, fields, block
+        at += size
 
 
 def _number(urn: str | None) -> int | None:
@@ -116,7 +128,7 @@ def index_runs(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
                 file = path.as_py()
-                yield _table(sorted(_entry(file, *r) for r in read_records(gzip.decompress(content.as_py()))), ARROW_ENTRY)
+                yield _table(sorted(_entry(file, *r) for r in read_records(gzip.open(BytesIO(content.as_py())))), ARROW_ENTRY)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
     return files.mapInArrow(parse, ENTRY)

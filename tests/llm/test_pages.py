@@ -35,6 +35,24 @@ def test_archives_round_trip_in_global_order(spark, monkeypatch):
     assert ordered == sorted(ordered) and len({r.range for r in index}) > 1
 
 
+def test_archives_take_any_ids_and_write_dates_in_utc(spark):
+    import datetime as dt
+
+    at = dt.datetime(2026, 3, 2, 5, tzinfo=dt.timezone.utc)
+    rows = [(10**18, "http://a.org/", "x" * 2000, at), (10**18 + 1, "http://a.org/", "x" * 2000, None), (-5, None, "é", at), (None, "http://b.org/", "y", at)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, seen timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = {r.capture_id: r for r in web_archive.archive_and_index(table, captured="seen").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {i: (r.record_type, r.refers_to, r.captured) for i, r in got.items()} == {
+        10**18: ("revisit", 10**18 + 1, "2026-03-02T05:00:00Z"), 10**18 + 1: ("response", None, "1970-01-01T00:00:00Z"),
+        -5: ("response", None, "2026-03-02T05:00:00Z")}
+    assert web_archive.archive_and_index(table.limit(0)).count() == 0
+
+
 def test_rules_then_model_judge_urls(spark):
     rng = random.Random(8)
     urls = [f"https://a{i}.org/news/{rng.randrange(99)}" for i in range(60)] + [f"http://casino{i}.com/de/win-{rng.randrange(99)}" for i in range(60)]

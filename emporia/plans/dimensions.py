@@ -165,7 +165,10 @@ def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
         for spec in specs:
             flat = flatten_row(changes.where(F.col("table_name") == spec.table), ["id", *spec.columns])
             parts.append(states(flat.where(required_present(spec)), spec))
-    return versions(reduce(DataFrame.unionByName, parts))
+    # Stored once, as the versions are found by reading the states several times.
+    found, path = reduce(DataFrame.unionByName, parts), f"{run_dir(spark, 'dimension_history')}/states"
+    found.write.parquet(path)
+    return versions(spark.read.schema(found.schema).parquet(path))
 
 
 # --- reference statements ------------------------------------------------------

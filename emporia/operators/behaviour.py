@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.times import utc_date
 from emporia.operators.slices import slice_window, with_hand_overs
+from emporia.sources.binlog import as_one
 
 VISIT_GAP_MS = 30 * 60_000
 HOUR_MS = 3_600_000
@@ -37,6 +38,7 @@ def visits(events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
         F.min("t").alias("_start"), F.max("t").alias("_end"), F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("route") == "page_view").alias("page_views"), F.min(source).alias("source"),
         F.coalesce(F.bool_or(F.col("event") == PAYMENT), F.lit(False)).alias("paid"))
+    parts = as_one(parts)
     stretches = parts.groupBy("distinct_id", "_stretch").agg(F.min("_start").alias("_first"), F.max("_end").alias("_last"))
     in_order = Window.partitionBy("distinct_id").orderBy("_stretch")
     pause = F.col("_first") - F.lag("_last").over(in_order)

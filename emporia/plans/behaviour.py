@@ -16,7 +16,7 @@ from emporia.operators.event_log import event_route
 from emporia.plans.event_topic import TOPIC_EVENTS_CTE, topic_events
 from emporia.plans.events import event_fact_cte
 from emporia.sources import landed
-from emporia.sources.binlog import evaluate_once
+from emporia.sources.binlog import as_one, evaluate_once
 
 
 def timed_visits_input(log: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     """Events of the raw topic that belong to a user and have a time; each message text counts once."""
     columns = ["user_id", "event_time", "event", "route", "spu_id"]
     events = topic_events(messages, keep=("value",)).where((F.col("user_id") != "") & (F.col("event_time") != 0))
-    return events.groupBy(F.sha2("value", 256).alias("_text"), *columns).agg(F.min("msg_id").alias("msg_id")).select("msg_id", *columns)
+    first = events.groupBy(F.sha2("value", 256).alias("_text"), *columns).agg(F.min("msg_id").alias("msg_id"))
+    return as_one(first.select("msg_id", *columns))
 
 
 def order_moment_features(spark: SparkSession, data_dir: str) -> DataFrame:

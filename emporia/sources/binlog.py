@@ -82,6 +82,16 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(packed))
 
 
+def as_one(df: DataFrame) -> DataFrame:
+    """``df``, computed with all its columns whichever of them a consumer needs.
+
+    Consumers that need different columns would each get a plan of their own; behind a
+    generator they share one, and with it the shuffle and all before it.
+    """
+    whole = df.select(F.struct("*").alias("_whole"))
+    return evaluate_once(whole, **{c: F.col("_whole")[c] for c in df.columns}).drop("_whole")
+
+
 def single_json_value(text: Column) -> Column:
     """True when the text is one JSON value with nothing after it."""
     return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1, F.lit(False))

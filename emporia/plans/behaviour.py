@@ -51,7 +51,7 @@ def order_moment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reference statements ------------------------------------------------------
 
 # timed(<tracking columns>, t): tracking rows that have a time, in epoch ms.
-_TIMED_CTE = r"""
+TIMED_CTE = r"""
 timed AS (
   SELECT * FROM (
     SELECT *, CASE WHEN regexp_full_match(time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,3})?')
@@ -62,7 +62,7 @@ timed AS (
     FROM user_action_log) WHERE t IS NOT NULL
 )"""
 
-VISIT_SESSIONS_SQL = "WITH " + _TIMED_CTE + """,
+VISIT_SESSIONS_SQL = "WITH " + TIMED_CTE + """,
 marked AS (
   SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY distinct_id ORDER BY t) <= 1800000 THEN 0 ELSE 1 END AS begins FROM timed
 ),
@@ -77,7 +77,7 @@ SELECT distinct_id, make_timestamp(min(t) * 1000) AS visit_start, make_timestamp
 FROM numbered GROUP BY distinct_id, visit
 """
 
-PURCHASE_FUNNEL_SQL = "WITH " + _TIMED_CTE + """,
+PURCHASE_FUNNEL_SQL = "WITH " + TIMED_CTE + """,
 staged AS (
   SELECT DISTINCT CAST(make_timestamp(t * 1000) AS DATE) AS day, distinct_id AS v, t,
          list_position(['ProductExposure', 'AddToCart', 'SubmitOrder', 'PayOrder'], event) AS stage

@@ -268,7 +268,7 @@ FROM changes GROUP BY table_name
 """
 
 
-def _as_map(obj: str) -> str:
+def as_map_sql(obj: str) -> str:
     """A JSON object as a text map (JSON null values kept as null)."""
     return (f"CASE WHEN {obj} IS NULL OR json_type({obj}) <> 'OBJECT' THEN NULL ELSE "
             f"map_from_entries(list_transform(json_keys({obj}), lambda k: "
@@ -277,6 +277,6 @@ def _as_map(obj: str) -> str:
 
 BINLOG_DECODE_SQL = "WITH " + decoded_changes_cte(_BOTH_TABLES, dedupe=False) + f"""
 SELECT msg_id, pos, 'shopdb' AS database, table_name, sql_type, ts,
-       json_extract_string(r, '$.id') AS id, {_as_map('r')} AS row, {_as_map('o')} AS old
+       json_extract_string(r, '$.id') AS id, {as_map_sql('r')} AS row, {as_map_sql('o')} AS old
 FROM changes
 """

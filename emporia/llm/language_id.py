@@ -44,7 +44,7 @@ class ByteNetwork:
     def __init__(self, languages: list[str], hidden: int = HIDDEN, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.languages, self.hidden = languages, hidden
-        self.seen, self.least = np.zeros(256, bool), 0.0
+        self.seen, self.least = np.zeros((256, 256), bool), 0.0
         scale = 1 / np.sqrt(hidden)
         self.weights = {"out": np.zeros((2 * hidden, len(languages)), np.float32), "bias": np.zeros(len(languages), np.float32)}
         for way in "fb":
@@ -112,7 +112,8 @@ class ByteNetwork:
     def train(self, pieces: list[bytes], target: np.ndarray, batches: int = 350, size: int = 384, seed: int = 7) -> None:
         """Adam over random batches of labelled pieces."""
         rng = np.random.default_rng(seed)
-        self.seen[np.unique(np.frombuffer(b"".join(pieces), np.uint8))] = True
+        for piece in set(pieces):
+            self.seen[byte_pairs(piece)] = True
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for n in range(1, batches + 1):
@@ -134,27 +135,34 @@ def pad(pieces: list[bytes]) -> np.ndarray:
     return np.ascontiguousarray(steps.T)
 
 
+def byte_pairs(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte and the one after it, as an index."""
+    values = np.frombuffer(raw, np.uint8)
+    return values[:-1], values[1:]
+
+
 def cut(word: str) -> list[bytes]:
     """A word's bytes after a space, in pieces of at most ``PIECE``."""
     raw = b" " + word.encode()
     return [raw[i:i + PIECE] for i in range(0, len(raw), PIECE)]
 
 
-def sample_texts(labelled: DataFrame, text: str, lang: str, texts: int) -> tuple[list[str], Iterator[Row]]:
-    """The languages, and about ``texts`` labelled rows shared evenly among them.
+def sample_texts(labelled: DataFrame, text: str, lang: str, texts: int) -> tuple[list[str], list[Row]]:
+    """The languages, and about ``texts`` different labelled texts shared evenly among them.
 
-    Both pass through the driver and are bounded, the sample by ``texts``.  Rows with a
-    null text or language are left out.
+    Both pass through the driver and are bounded, the sample by ``texts``: a text counts once,
+    however many copies it has.  The sample and its order depend on the texts alone, not on
+    how the rows are stored.  Rows with a null text or language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
-        return [], iter(())
+        return [], []
     each = -(-texts // len(counts))
     keep = F.lit(False)
     for name, n in counts.items():
         keep = keep | ((F.col("lang") == name) & share_filter(F.col("text"), each, n))
-    return sorted(counts), rows.where(keep).toLocalIterator()
+    return sorted(counts), sorted(rows.where(keep).distinct().toLocalIterator())
 
 
 def train_network(labelled: DataFrame, text: str = "text", lang: str = "lang", texts: int = TRAINING_TEXTS) -> ByteNetwork:
@@ -195,7 +203,7 @@ class Reader:
     def __init__(self, network: ByteNetwork):
         self.network, self.rows = network, {}
         self.sums = np.zeros((0, len(network.languages) + 1), np.float64)
-        self.known = np.zeros((0, 2), bool)  # holds a letter; holds only bytes met in training
+        self.known = np.zeros((0, 2), bool)  # holds a letter; holds only pairs of bytes met in training
 
     def _learn(self, words: list[str]) -> None:
         pieces = [cut(w) for w in words]
@@ -211,11 +219,11 @@ class Reader:
             np.add.at(sums, owner[some], np.column_stack([np.einsum("tnl,tn->nl", logs, there), there.sum(0)]))
         self.rows |= zip(words, range(len(self.sums), len(self.sums) + len(words)))
         self.sums = np.concatenate([self.sums, sums])
-        known = [(bool(LETTER.search(w)), self.network.seen[np.frombuffer(w.encode(), np.uint8)].all()) for w in words]
+        known = [(bool(LETTER.search(w)), self.network.seen[byte_pairs(b" " + w.encode())].all()) for w in words]
         self.known = np.concatenate([self.known, np.array(known, bool)])
 
     def _certainty(self, at: np.ndarray, language: int) -> float:
-        """Mean probability of a language over the words with letters; 0 for those in unknown bytes."""
+        """Mean probability of a language over the words with letters; 0 for those with unknown pairs of bytes."""
         at = at[self.known[at, 0]]
         return float((np.exp(self.sums[at, language] / self.sums[at, -1]) * self.known[at, 1]).mean())
 

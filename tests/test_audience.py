@@ -12,6 +12,7 @@ import pytest
 from emporia.operators.audience import identities, last_touches, retention
 from emporia.operators.behaviour import DAY_MS
 from emporia.operators.erasure import erase_accounts, text_eraser
+from emporia.operators.metrics import product_views, trending_products
 from emporia.sources.binlog import decode_changes
 from tests.builders import T0, envelope, messages
 
@@ -106,3 +107,19 @@ def test_deleted_accounts_lose_their_personal_data(spark):
     assert before.keys() == after.keys() and {k for k in before if before[k] != after[k]} == gone
     assert after[4, 0] == ({"id": "1", "name": None, "email": None, "user_level": "1"}, {"name": None, "user_level": "0"})
     assert after[5, 0][0]["consignee"] is None and after[5, 0][0]["total_amount"] == before[5, 0][0]["total_amount"]
+
+
+def test_hot_lists_count_each_visitor_once_a_window(spark):
+    rng = random.Random(6)
+    rows = [(T0 + rng.randrange(180) * 60_000, rng.choice(["page_view"] * 4 + ["action"]), rng.choice(["p1", "p2", "p3", "", None]), f"v{rng.randrange(9)}")
+            for _ in range(300)]
+    seen = {}
+    for t, route, product, visitor in rows:
+        if route == "page_view" and product:
+            for k in range(6):
+                seen.setdefault(t // 600_000 - k, {}).setdefault(product, set()).add(visitor)
+    want = {(slot * 600_000, rank, p, len(products[p])) for slot, products in seen.items()
+            for rank, p in enumerate(sorted(products, key=lambda p: (-len(products[p]), p))[:2], 1)}
+    views = product_views(spark.createDataFrame(rows, "t bigint, route string, commodity_id string, distinct_id string"))
+    got = trending_products(views.unionAll(views), best=2).selectExpr("unix_millis(start_time)", "rank", "commodity_id", "visitors").collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want)

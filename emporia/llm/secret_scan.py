@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.llm.tables import share_filter
-
 ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
@@ -25,7 +23,6 @@ KINDS = ("assign", "access", "hex", "model")
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SIGNS = len(LETTERS) + 1  # and one for the start of a token
-TRAINING_TEXTS = 5_000
 PART = 64
 
 
@@ -109,16 +106,14 @@ def in_order(spans: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda s: F.struct(s["kind"], s["start"], s["end"]))
 
 
-def training_tokens(docs: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS) -> DataFrame:
-    """Labelled tokens (token, secret) from about ``texts`` different texts, each read whole and once.
+def training_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Labelled tokens (token, secret) from all different texts, each read whole and once.
 
     Random strings are what the rules find, and digests of the rows written in hexadecimal
     and base 64; ordinary tokens are the words of the same texts, joined in pairs as
     identifiers join them.
     """
-    rows = docs.select(F.col(text).alias("text")).where("text is not null")
-    different = rows.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
-    rows = rows.where(share_filter(F.col("text"), texts, different)).distinct()
+    rows = docs.select(F.col(text).alias("text")).where("text is not null").distinct()
     digest = F.sha2("text", 256)
     found = F.concat(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)),
                      F.array(digest, F.upper(F.sha1("text")), F.base64(F.unhex(digest))))
@@ -132,7 +127,7 @@ def training_tokens(docs: DataFrame, text: str = "text", texts: int = TRAINING_T
 def train_ratios(tokens: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of characters, random over ordinary.
 
-    The table has ``SIGNS`` squared entries whatever the sample's size.  Counts are
+    The table has ``SIGNS`` squared entries whatever the number of tokens.  Counts are
     smoothed towards each chain's own character frequencies.
     """
     sign = F.expr(f"transform(filter(split(token, ''), c -> c != ''), c -> instr('{LETTERS}', c))")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # Contractions, words, numbers and other signs with the space before them, then white space.
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 SHORT_WORD = 40
 NEVER = 1 << 40
 

@@ -1,6 +1,7 @@
 """The byte network's gradients and held-out accuracy, and the whole pipeline."""
 
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -26,6 +27,25 @@ def test_gradients_match_finite_differences():
         assert abs(grads[name][at] - (losses[0] - losses[1]) / 2e-3) < 1e-4
 
 
+def test_training_and_bound_use_every_labelled_text(spark):
+    """Words and texts are made up for the test; each text is there twice and counts once."""
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefgh"), rng.integers(1, 30))) for _ in range(500)]
+    texts = sorted({" ".join(rng.choice(words, 6)) for _ in range(4000)})
+    rows = spark.createDataFrame([(t, "xy"[i % 2]) for i, t in enumerate(texts)] * 2 + [(None, "x"), ("abc", None)], "text string, lang string")
+
+    want = Counter(("xy"[i % 2], p) for i, t in enumerate(texts) for w in t.split() for p in language_id.cut(w))
+    got = language_id.count_pieces(language_id.different_texts(rows, "text", "lang")).collect()
+    assert {(r.lang, bytes(r.piece)): r.n for r in got} == want and len(got) == len(want)
+
+    network = language_id.ByteNetwork(["x", "y"])
+    network.weights["out"] = rng.normal(0, 1, network.weights["out"].shape).astype(np.float32)
+    network.seen[:] = True
+    language_id.calibrate(network, rows)
+    reached = np.quantile(language_id.Reader(network).certainties(texts), 0.01)
+    assert abs(network.least - (0.5 + reached) / 2) < 1e-4
+
+
 def test_held_out_accuracy_and_odd_texts(spark, sf001):
     docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang")
     network = language_id.train_network(docs.where(~is_held_out(F.col("doc_id"))))

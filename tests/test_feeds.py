@@ -37,3 +37,18 @@ def test_packed_arrays_explode_back_to_the_rows(spark, odd):
     assert got == want
     arrays = events.csv_to_json_packs(spark, odd).collect()
     assert sum(r["rows"] for r in arrays) == sum(want.values())
+
+
+def test_busy_key_is_dealt_over_many_tasks(spark):
+    """A single made-up app holds all rows: its texts must not meet in one task."""
+    from emporia.sources.csv_json import rows_to_json_arrays
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("if(id < 0, 'none', 'busy') AS app", "cast(id AS string) AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        packs = rows_to_json_arrays(rows, "app")
+        plan = packs._jdf.queryExecution().executedPlan().toString()
+        got = packs.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any("hashpartitioning(" in line and "_part" in line for line in plan.split("\n"))
+    assert len(got) == 20 and sorted(int(x["v"]) for r in got for x in json.loads(r["json"])) == list(range(20_000))

@@ -52,3 +52,12 @@ def test_busy_key_is_dealt_over_many_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert any("hashpartitioning(" in line and "_part" in line for line in plan.split("\n"))
     assert len(got) == 20 and sorted(int(x["v"]) for r in got for x in json.loads(r["json"])) == list(range(20_000))
+
+
+def test_exported_files_are_bounded(spark, tmp_path, monkeypatch):
+    from emporia.sources import csv_json
+    monkeypatch.setattr(csv_json, "EXPORT_FILE_ROWS", 100)
+    rows = spark.range(0, 250, 1, 1).selectExpr("concat('a\n', id) AS v")
+    csv_json.write_export_csv(rows, f"{tmp_path}/export")
+    assert len(list((tmp_path / "export").glob("part-*.csv"))) == 3
+    assert {r.v for r in csv_json.read_export_csv(spark, f"{tmp_path}/export", ["v"]).collect()} == {f"a\n{i}" for i in range(250)}

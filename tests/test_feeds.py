@@ -54,6 +54,21 @@ def test_busy_key_is_dealt_over_many_tasks(spark):
     assert len(got) == 20 and sorted(int(x["v"]) for r in got for x in json.loads(r["json"])) == list(range(20_000))
 
 
+def test_packing_tasks_grow_with_the_rows(spark, monkeypatch):
+    """Made-up apps, one of them null: more rows give more tasks, not larger ones, and equal arrays either way."""
+    from emporia.sources import csv_json
+    monkeypatch.setattr(csv_json, "TASK_ROWS", 500, raising=False)
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("if(id < 9000, null, if(id < 9010, 'rare', 'busy')) AS app", "cast(id AS string) AS v")
+    found = []
+    for keys in (10, 0):  # looked up by broadcast, then by shuffle
+        monkeypatch.setattr(csv_json, "BROADCAST_KEYS", keys, raising=False)
+        packs = csv_json.rows_to_json_arrays(rows, "app")
+        assert packs.rdd.getNumPartitions() == 40
+        found.append(sorted((str(r.app), r.pack, r.rows, sorted(int(x["v"]) for x in json.loads(r.json))) for r in packs.collect()))
+    assert found[0] == found[1] and [sum(r[0] == app for r in found[0]) for app in ("None", "rare", "busy")] == [9, 1, 11]
+    assert sorted(v for r in found[0] for v in r[3]) == list(range(20_000))
+
+
 def test_exported_files_are_bounded(spark, tmp_path, monkeypatch):
     from emporia.sources import csv_json
     monkeypatch.setattr(csv_json, "EXPORT_FILE_ROWS", 100)

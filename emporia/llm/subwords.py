@@ -3,22 +3,25 @@
 A word is first cut greedily into the longest vocabulary entries.  That guess equals
 the result of the merge rules exactly when no rule would ever have merged across one
 of its cuts, which :meth:`BytePairVocabulary.compatible` tests for all adjacent pairs of
-many words at once.  Only words that fail the test are merged rule by rule.
+many words at once.  Only words that fail the test are merged rule by rule, short ones
+side by side.
 
-Null texts give null; the empty text gives no ids.  A text may have any length; words
-are remembered up to ``CACHED_WORDS`` per task, which bounds memory and changes no result.
+Null texts give null; the empty text gives no ids.  A text may have any length.  Texts are
+taken in slices of ``SLICE_BYTES`` and words remembered up to ``CACHED_WORDS`` per task,
+which bounds what a task holds besides its longest text and changes no result.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +30,9 @@ from pyspark.sql import functions as F
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 CACHED_WORDS = 100_000
+SLICE_BYTES = 1_000_000
 SHORT_WORD = 40
+SIDE_BY_SIDE = 2_000
 NEVER = 1 << 40
 
 
@@ -38,29 +43,40 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _added_tokens(spec: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
+
+
+def _token_bytes(spec: dict) -> dict[int, bytes]:
+    """What each id of a tokenizer file stands for."""
+    letters = _byte_letters()
+    plain = {i: bytes(letters[c] for c in t) for t, i in spec["model"]["vocab"].items()}
+    return plain | {i: t.encode() for t, i in _added_tokens(spec).items()}
+
+
 class BytePairVocabulary:
     """Tokens, merge rules and added tokens of one tokenizer file."""
 
     def __init__(self, spec: dict):
-        letters, model = _byte_letters(), spec["model"]
+        model = spec["model"]
         ids = model["vocab"]
-        self.bytes_of: dict[int, bytes] = {i: bytes(letters[c] for c in t) for t, i in ids.items()}
-        self.added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
-        self.bytes_of |= {i: t.encode() for t, i in self.added.items()}
-        self.id_of = {b: i for i, b in self.bytes_of.items() if i not in self.added.values()}
+        self.added, bytes_of = _added_tokens(spec), _token_bytes(spec)
+        self.id_of = {b: i for i, b in bytes_of.items() if i not in self.added.values()}
         self.reach: dict[bytes, int] = {}
         for b in self.id_of:
             self.reach[b[:4]] = max(len(b), self.reach.get(b[:4], 3))
         self.byte_ids = [self.id_of[bytes([b])] for b in range(256)]
-        self.size = max(self.bytes_of) + 1
+        self.size = max(bytes_of) + 2  # the last number is no token: it fills up rows of words
         self.rule: dict[tuple[int, int], tuple[int, int]] = {}
         self.left = np.full(self.size, -1, np.int64)
         self.right, self.made = self.left.copy(), self.left.copy()
+        self.result = np.zeros(len(model["merges"]), np.int64)
         made_twice = set()
         for rank, pair in enumerate(model["merges"]):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             a, b, whole = ids[a], ids[b], ids[a + b]
             self.rule.setdefault((a, b), (rank, whole))
+            self.result[rank] = whole
             if self.made[whole] >= 0:
                 made_twice.add(whole)
             else:
@@ -122,16 +138,24 @@ class BytePairVocabulary:
             sound[token] = whole[token] and token not in made_twice and sound[self.left[token]] and sound[self.right[token]]
         return sound
 
-    def guess(self, word: bytes) -> list[int]:
-        """The longest token at each point; ``reach`` has the longest one for the next four bytes."""
-        out, at, n, ids, reach = [], 0, len(word), self.id_of, self.reach
-        while at < n:
-            end = min(n, at + reach.get(word[at:at + 4], 3))
-            while (token := ids.get(word[at:end])) is None:
-                end -= 1
-            out.append(token)
-            at = end
-        return out
+    def guess(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each point of all words, and how many tokens each word has.
+
+        ``reach`` has the length of the longest token for the next four bytes.
+        """
+        tokens, ends, find, reach = array("q"), array("q"), self.id_of.get, self.reach.get
+        for word in words:
+            at, n = 0, len(word)
+            while at < n:
+                end = at + reach(word[at:at + 4], 3)
+                if end > n:
+                    end = n
+                while (token := find(word[at:end])) is None:
+                    end -= 1
+                tokens.append(token)
+                at = end
+            ends.append(len(tokens))
+        return np.array(tokens, np.int64), np.diff(np.array(ends, np.int64), prepend=0)
 
     def merge(self, word: bytes) -> list[int]:
         """The ids the merge rules give, lowest rank first and leftmost of equals."""
@@ -165,21 +189,53 @@ class BytePairVocabulary:
                 heapq.heappush(queue, (r[0], before[i], r[1], tokens[before[i]], whole))
         return [t for t in tokens if t >= 0]
 
+    def merge_side_by_side(self, words: list[bytes]) -> list[bytes]:
+        """What :meth:`merge` gives for each word, packed; each step does one merge in every word."""
+        lengths, filler = np.fromiter(map(len, words), np.int64, len(words)), self.size - 1
+        place = np.arange(lengths.max())
+        inside = place < lengths[:, None]
+        tokens = np.full(inside.shape, filler)
+        tokens[inside] = np.array(self.byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        done, live = np.full(inside.shape, filler), np.arange(len(words))
+        ranks = self._ranks(tokens[:, :-1], tokens[:, 1:])
+        while ranks.size:
+            at = ranks.argmin(1)
+            first = ranks[np.arange(len(live)), at]
+            ended = first == NEVER
+            done[live[ended], :tokens.shape[1]] = tokens[ended]
+            live, tokens, ranks, at, first = (x[~ended] for x in (live, tokens, ranks, at, first))
+            row, column = np.arange(len(live)), at[:, None]
+            tokens = np.where(place[:tokens.shape[1] - 1] <= column, tokens[:, :-1], tokens[:, 1:])
+            tokens[row, at] = self.result[first]
+            ranks = np.where(place[:ranks.shape[1] - 1] < column, ranks[:, :-1], ranks[:, 1:])
+            i = np.flatnonzero(at < ranks.shape[1])
+            ranks[i, at[i]] = self._ranks(tokens[i, at[i]], tokens[i, at[i] + 1])
+            i = np.flatnonzero(at)
+            ranks[i, at[i] - 1] = self._ranks(tokens[i, at[i] - 1], tokens[i, at[i]])
+        done[live, :tokens.shape[1]] = tokens
+        used = done != filler
+        data, ends = done[used].astype("<u4").tobytes(), (np.cumsum(used.sum(1)) * 4).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
     def learn(self, words: list[str]) -> None:
         """Encode new words into the cache: guess all, verify all cuts, merge the failures."""
         raw = [w.encode() for w in words]
-        guesses = [self.guess(w) for w in raw]
-        lengths = np.fromiter(map(len, guesses), np.int64, len(guesses))
-        flat = np.fromiter((t for g in guesses for t in g), np.int64, int(lengths.sum()))
-        owner = np.repeat(np.arange(len(guesses)), lengths)
-        failed = np.zeros(len(guesses), bool)
+        flat, lengths = self.guess(raw)
+        owner = np.repeat(np.arange(len(raw)), lengths)
+        failed = np.zeros(len(raw), bool)
         failed[owner[~self.sound[flat]]] = True
         cut = np.flatnonzero(owner[1:] == owner[:-1])
         cut = cut[~failed[owner[cut]]]
         failed[owner[cut[~self.compatible(flat[cut], flat[cut + 1])]]] = True
-        data, ends = flat.astype("<u4").tobytes(), np.cumsum(lengths) * 4
-        for word, own, bad, end, n in zip(words, raw, failed.tolist(), ends.tolist(), lengths.tolist()):
-            self.cache[word] = struct.pack(f"<{len(t)}I", *t) if bad and (t := self.merge(own)) else data[end - 4 * n:end]
+        data, ends = flat.astype("<u4").tobytes(), (np.cumsum(lengths) * 4).tolist()
+        self.cache |= zip(words, [data[start:end] for start, end in zip([0, *ends], ends)])
+        again = sorted(np.flatnonzero(failed).tolist(), key=lambda i: len(raw[i]))
+        short = sum(len(raw[i]) <= SHORT_WORD for i in again)
+        for start in range(0, short, SIDE_BY_SIDE):  # words of like lengths together
+            some = again[start:min(short, start + SIDE_BY_SIDE)]
+            self.cache |= zip([words[i] for i in some], self.merge_side_by_side([raw[i] for i in some]))
+        for i in again[short:]:
+            self.cache[words[i]] = np.array(self.merge(raw[i]), "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """Ids of each text as little-endian unsigned 32-bit integers.
@@ -226,15 +282,19 @@ class BytePairVocabulary:
             at = mark.end()
         return parts + self.words.findall(text[at:])
 
-    def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _vocabulary(spec: str) -> BytePairVocabulary:
     return BytePairVocabulary(json.loads(spec))
 
 
+def _slices(column: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive parts of a text or binary column: at most ``SLICE_BYTES`` and one value each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(column)]
+    return (column.slice(start, end - start) for start, end in zip(starts, starts[1:]))
+
+
 def load_vocabulary(path: str) -> str:
     """The tokenizer file's text, read once where the job starts and sent with its tasks."""
     with open(path, encoding="utf-8") as file:
@@ -250,8 +310,8 @@ def encode_column(text: Column, spec) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(spec.value)
         for batch in batches:
-            yield pa.chunked_array([pa.array(vocabulary.encode(batch.slice(i, 500).to_pylist()), pa.binary())
-                                    for i in range(0, len(batch), 500)], pa.binary()).combine_chunks()
+            for part in _slices(batch):
+                yield pa.array(vocabulary.encode(part.to_pylist()), pa.binary())
         vocabulary.forget()  # the worker may serve other jobs next
 
     return encode(text)
@@ -261,9 +321,11 @@ def decode_column(ids: Column, spec) -> Column:
     """The text of a column of token ids; null ids give null."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(spec.value)
+        token = _token_bytes(json.loads(spec.value)).__getitem__  # decoding needs no merge rules
         for batch in batches:
-            yield pa.array((None if x is None else vocabulary.decode(x) for x in (ids.as_py() for ids in batch)), pa.string())
+            for part in _slices(batch):
+                yield pa.array([None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+                                for ids in part.to_pylist()], pa.string())
 
     return decode(ids)
 
